@@ -14,23 +14,17 @@ from pyspark.sql import functions as F
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-_TEXT_DATE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to TIMESTAMP; null when out of the representable range."""
     return F.when(ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), F.timestamp_millis(ms))
 
 
 def utc_text_to_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null when malformed or invalid."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TEXT_DATE, i).cast("int")
-
-    return F.when(
-        text.rlike(_TEXT_DATE),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
-    )
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null when malformed or invalid.
+
+    The zone is appended to the text and parsed with it, so the result does not
+    depend on the session time zone."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
 def utc_wall_clock(ts: Column) -> Column:
