@@ -21,13 +21,14 @@ check: ``null_body``, ``bad_json``, ``no_data_array`` or ``bad_element``.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelflow.functions.timefmt import epoch_ms, millis_to_timestamp, utc_text_to_timestamp
+from parcelflow.functions.timefmt import MAX_EPOCH_MS, MIN_EPOCH_MS
 from parcelflow.schema import FIELD_BY_COLUMN, WAYBILL_FIELDS, Field
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -67,39 +68,47 @@ def usable_elements(body: Column) -> Column:
     return F.when(F.forall(arr, is_object), arr)
 
 
-def _member(v: Column, name: str, dtype: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", dtype)
+# Field expressions are generated as SQL text: one expression per field keeps
+# driver-side plan building cheap, and the JVM evaluates the same functions.
 
 
-def _member_either(v: Column, f: Field, dtype: str) -> Column:
-    if f.column == f.wire:
-        return _member(v, f.wire, dtype)
-    return F.coalesce(_member(v, f.wire, dtype), _member(v, f.column, dtype))
+def _member_sql(v: str, name: str, dtype: str) -> str:
+    return f"try_variant_get({v}, '$.{name}', '{dtype}')"
 
 
-def _timestamp_member(v: Column, name: str) -> Column:
-    ms = _member(v, name, "bigint")
-    text = _member(v, name, "string")
-    return F.when(ms.isNotNull(), millis_to_timestamp(ms)).otherwise(utc_text_to_timestamp(text))
+def _timestamp_sql(v: str, name: str) -> str:
+    ms = _member_sql(v, name, "bigint")
+    text = _member_sql(v, name, "string")
+    return (
+        f"CASE WHEN {ms} IS NOT NULL THEN "
+        f"(CASE WHEN {ms} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} THEN timestamp_millis({ms}) END) "
+        f"ELSE try_to_timestamp(concat({text}, 'Z'), 'yyyy-MM-dd HH:mm:ssX') END"
+    )
 
 
-def decode_field(v: Column, f: Field) -> Column:
-    """Decode one waybill field from a record VARIANT, by the rules of this module."""
+def _field_sql(v: str, f: Field) -> str:
     dt = f.dtype
+    names = [f.wire] if f.column == f.wire else [f.wire, f.column]
     if isinstance(dt, T.TimestampType):
-        if f.column == f.wire:
-            out = _timestamp_member(v, f.wire)
-        else:
-            out = F.coalesce(_timestamp_member(v, f.wire), _timestamp_member(v, f.column))
-    elif isinstance(dt, T.StringType):
-        out = _member_either(v, f, "string")
+        parts = [_timestamp_sql(v, n) for n in names]
     else:
-        out = _member_either(v, f, dt.simpleString())
-    return out.cast(dt).alias(f.column)
+        parts = [_member_sql(v, n, dt.simpleString()) for n in names]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
+@functools.lru_cache(maxsize=1024)
+def _parsed(sql: str) -> Column:
+    """Parse a SQL expression once per process; expressions hold no session state."""
+    return F.expr(sql)
+
+
+def decode_field(v: str, f: Field) -> Column:
+    """Decode one waybill field from the VARIANT column ``v``, by the rules of this module."""
+    return _parsed(f"CAST({_field_sql(f'`{v}`', f)} AS {f.dtype.simpleString()}) AS `{f.column}`")
 
 
-def decode_record(v: Column, columns: Iterable[str] | None = None) -> list[Column]:
-    """Columns of a waybill decoded from a record VARIANT (all 61 by default)."""
+def decode_record(v: str, columns: Iterable[str] | None = None) -> list[Column]:
+    """Columns of a waybill decoded from the VARIANT column ``v`` (all 61 by default)."""
     fields = WAYBILL_FIELDS if columns is None else [FIELD_BY_COLUMN[c] for c in columns]
     return [decode_field(v, f) for f in fields]
 
@@ -111,11 +120,9 @@ def encode_record(columns: Iterable[str] | None = None) -> Column:
     fields = WAYBILL_FIELDS if columns is None else [FIELD_BY_COLUMN[c] for c in columns]
     members = []
     for f in sorted(fields, key=lambda f: f.wire):
-        c = F.col(f.column)
-        if isinstance(f.dtype, T.TimestampType):
-            c = epoch_ms(c)
-        members.append(c.alias(f.wire))
-    return F.to_json(F.struct(*members))
+        value = f"unix_millis(`{f.column}`)" if isinstance(f.dtype, T.TimestampType) else f"`{f.column}`"
+        members.append(f"'{f.wire}', {value}")
+    return _parsed(f"to_json(named_struct({', '.join(members)}))")
 
 
 def utf8_text(value: Column) -> Column:

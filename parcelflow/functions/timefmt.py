@@ -52,9 +52,10 @@ def epoch_ms(ts: Column) -> Column:
 
 def tumbling_start_ms(t_ms: Column, size_ms: int, offset_ms: int) -> Column:
     """Start of the tumbling window holding ``t_ms``: windows are ``size_ms`` long and
-    start ``offset_ms`` past each multiple of the size.  Floor division, so times
-    before the epoch fall into the right window."""
-    return F.floor((t_ms - F.lit(offset_ms)) / F.lit(size_ms)).cast("long") * F.lit(size_ms) + F.lit(offset_ms)
+    start ``offset_ms`` past each multiple of the size.  Exact integer arithmetic
+    with a non-negative remainder, so times before the epoch fall into the right
+    window."""
+    return t_ms - F.pmod(t_ms - F.lit(offset_ms), F.lit(size_ms))
 
 
 def tumbling_window(ts: Column, size_ms: int, offset_ms: int) -> tuple[Column, Column]:

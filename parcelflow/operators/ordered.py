@@ -92,7 +92,7 @@ def _measure(spec: Running) -> Column:
     return base
 
 
-def _exclusive_prefix(
+def exclusive_prefix(
     stats: DataFrame, how: str, key: Sequence[str], chunk: Sequence[str], coarse: Sequence[str], out: str
 ) -> DataFrame:
     """Add ``out``: the aggregate of ``__tot`` over earlier chunks of the same key."""
@@ -157,7 +157,7 @@ def running_aggregates(
     for i, spec in enumerate(specs):
         key = list(spec.key)
         stats = base.groupBy(*chunk, *key).agg(_agg(spec.how, F.col(f"__m{i}")).alias("__tot"))
-        carry = _exclusive_prefix(stats, spec.how, key, chunk, list(coarse), f"__c{i}").drop("__tot")
+        carry = exclusive_prefix(stats, spec.how, key, chunk, list(coarse), f"__c{i}").drop("__tot")
         carry = carry.select(*[F.col(c).alias(f"__k_{c}") for c in chunk + key], f"__c{i}")
         cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in chunk + key]
         rows = rows.join(carry, cond, "left").drop(*[f"__k_{c}" for c in chunk + key])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions.timefmt import format_utc_trimmed
-from parcelflow.operators.ordered import COUNT, Running, running_aggregates
+from parcelflow.operators.ordered import SUM, exclusive_prefix
 from parcelflow.schema import ARCHIVE_CHUNK, ARCHIVE_ROW_ORDER
 
 
@@ -53,12 +53,29 @@ def message_bodies(df: DataFrame) -> DataFrame:
 def with_row_ordinal(df: DataFrame, name: str = "ordinal") -> DataFrame:
     """Add the 1-based rank of each archive row in archive order.
 
-    Ranks are computed per file, then offset by the row counts of all earlier
-    files (two-level prefix over hours and files), so no task holds more than
-    one file's rows."""
-    return running_aggregates(
-        df, ARCHIVE_CHUNK, ARCHIVE_ROW_ORDER, [Running(name, COUNT)], coarse=["dt", "hour"]
+    A row's rank inside its file is ``row_index + 1``, so only the row counts of
+    earlier files are needed: one small table per file, prefix-summed over hours
+    and files, joined back (broadcast when adaptive execution finds it small).
+    The rows themselves are never shuffled or sorted.  A file whose row indexes
+    are not exactly ``0 .. n-1`` fails the job, as its ranks would be wrong."""
+    files = df.groupBy(*ARCHIVE_CHUNK).agg(
+        F.count(F.lit(1)).alias("__tot"), F.max("row_index").alias("__last")
     )
+    files = files.withColumn(
+        "__ok",
+        F.when(
+            F.col("__last") + 1 != F.col("__tot"),
+            F.raise_error(F.concat(F.lit("row indexes of archive file "), F.col("file_name"),
+                                   F.lit(" are not contiguous from 0"))),
+        ),
+    )
+    offsets = exclusive_prefix(files.where(F.col("__ok").isNull()).drop("__ok", "__last"),
+                                SUM, [], ARCHIVE_CHUNK, ["dt", "hour"], "__before")
+    offsets = offsets.select(*[F.col(c).alias(f"__f_{c}") for c in ARCHIVE_CHUNK], "__before")
+    cond = [F.col(c) == F.col(f"__f_{c}") for c in ARCHIVE_CHUNK]
+    out = df.join(offsets, cond, "inner")
+    ordinal = F.coalesce(F.col("__before"), F.lit(0)) + F.col("row_index") + 1
+    return out.withColumn(name, ordinal.cast("long")).drop("__before", *[f"__f_{c}" for c in ARCHIVE_CHUNK])
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

@@ -66,7 +66,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
         src = src.where(check.isNull())
     else:
         src = src.where(F.col("__obj").isNotNull())
-    return src.select("partition", "offset", "timestamp", *decode_record(F.col("__obj"), columns))
+    return src.select("partition", "offset", "timestamp", *decode_record("__obj", columns))
 
 
 def topic_quarantine(messages: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def waybill_records(
 ) -> DataFrame:
     """Typed waybill records (``columns``; ``None`` for all 61) with their position."""
     elements = envelope_elements(archive, mode, keep)
-    return elements.select(*POSITION, *keep, *decode_record(F.col("element"), columns))
+    return elements.select(*POSITION, *keep, *decode_record("element", columns))
 
 
 def with_record_ordinal(records: DataFrame, extra: Sequence[Running] = (), name: str = "ordinal") -> DataFrame:
