@@ -51,6 +51,12 @@ def landed_once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
+def landed_once_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """``landed_once`` for a stream: message ids are remembered in the state store
+    until the arrival watermark passes them by ``delay``."""
+    return messages.withWatermark("timestamp", delay).dropDuplicates([*MESSAGE_ID, "timestamp"])
+
+
 def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLUMNS, strict: bool = False) -> DataFrame:
     """Decode each usable message into a waybill record (``partition``, ``offset``,
     ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail

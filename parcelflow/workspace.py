@@ -46,3 +46,33 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = new_path(spark, label)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, which run the pandas
+    functions of the stateful streaming jobs.  The package is zipped on the driver
+    and distributed with ``addPyFile``; a package installed on the workers needs
+    no shipping, and this is a no-op after the first call per application."""
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="parcelflow-pkg-")
+    zpath = os.path.join(out_dir, "parcelflow.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    if importlib.util.find_spec("parcelflow") is not None:
+        sc.addPyFile(zpath)
+    _SHIPPED.add(app)
