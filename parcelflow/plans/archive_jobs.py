@@ -24,7 +24,8 @@ from parcelflow.operators.ordered import (
     with_time_chunks,
 )
 from parcelflow.operators.windows import is_late, window_counts, with_window
-from parcelflow.schema import CORE_COLUMNS
+from parcelflow.schema import CORE_COLUMNS, WAYBILL_FIELDS
+from parcelflow.sinks.console import pair_line
 from parcelflow.sources.archive import read_archive, select_partitions
 from parcelflow.sources.waybills import (
     SKIP,
@@ -36,6 +37,7 @@ from parcelflow.sources.waybills import (
 from parcelflow.workspace import materialize
 
 WAYBILL_ARCHIVE = "waybill_archive"
+WAYBILL_COLUMNS = [f.column for f in WAYBILL_FIELDS]
 
 # The partitions the archive jobs read: one day, five hours.
 CHOSEN_HOURS = {"2023-05-06": [3, 6, 8, 18, 20]}
@@ -66,6 +68,13 @@ def waybill_source(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def waybill_records_all_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Every record of the archive decoded into all 61 waybill fields, with its
+    position and ordinal."""
+    recs = with_record_ordinal(decoded(waybill_archive(spark, tables), None))
+    return recs.select("ordinal", "dt", "hour", "file_name", "row_index", "element_index", *WAYBILL_COLUMNS)
+
+
 def explode_envelope(spark: SparkSession, tables: str) -> DataFrame:
     """Elements of each usable envelope as JSON text, with their position."""
     return _explode_envelope(waybill_archive(spark, tables))
@@ -103,6 +112,12 @@ def goods_weight_running_totals(spark: SparkSession, tables: str) -> DataFrame:
     return _goods_running(decoded(archive, ["goods_name", "calc_weight"]))
 
 
+def goods_weight_running_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The goods job's printed results: ``(goods_name,running_weight)`` per record."""
+    totals = goods_weight_running_totals(spark, tables)
+    return totals.select("ordinal", pair_line(F.col("goods_name"), F.col("running_weight")).alias("line"))
+
+
 def signed_product_weight_running_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Five chosen hours: per signed-for record (sign type not null, not 10), the
     running weight total of its product type."""

@@ -177,3 +177,21 @@ def test_approx_distinct_waybills_within_bounds(spark, tables, records):
     for k, s in groups.items():
         exact = len(s)
         assert abs(got[k] - exact) <= (1 if exact < 20 else 0.05 * exact)
+
+
+def test_all_fields_carry_the_core_values(spark, tables, records):
+    df = A.waybill_records_all_fields(spark, tables)
+    assert len(df.columns) == 6 + 61
+    cols = ["ordinal", *CORE]
+    assert same_bag(rows_of(df, cols), as_tuples(records, cols))
+
+
+def test_goods_running_lines(spark, tables, archive_rows):
+    recs = _chosen(archive_rows)
+
+    def text(v):
+        return "null" if v is None else str(v)
+
+    exp = [(r["ordinal"], f"({text(r['goods_name'])},{'null' if v is None else format(v, '.6f')})")
+           for r, v in brute.running(recs, "goods_name", "calc_weight")]
+    assert same_bag(rows_of(A.goods_weight_running_lines(spark, tables), ["ordinal", "line"]), exp)
