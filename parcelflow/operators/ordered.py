@@ -105,7 +105,7 @@ def exclusive_prefix(
     inner = stats.withColumn("__in", _merge(how, F.col("__tot")).over(w1))
     w2 = Window.partitionBy(*key).orderBy(*coarse).rowsBetween(*before)
     outer = (
-        stats.groupBy(*key, *coarse)
+        inner.groupBy(*key, *coarse)
         .agg(_merge(how, F.col("__tot")).alias("__ctot"))
         .withColumn("__cin", _merge(how, F.col("__ctot")).over(w2))
         .select(*[F.col(c).alias(f"__o_{c}") for c in (*key, *coarse)], "__cin")
@@ -115,6 +115,29 @@ def exclusive_prefix(
     return joined.withColumn(out, _combine(how, F.col("__cin"), F.col("__in"))).drop("__in", "__cin")
 
 
+def _carry_by_chunk(carry: DataFrame, chunk: list[str], key: list[str], value: str) -> DataFrame:
+    """One row per chunk: the carries of its keys.  A single key becomes a map
+    ``key -> carry`` plus the carry of the null key; several keys are looked up by
+    their JSON text.  Joining on the chunk alone keeps the rows' partitioning."""
+    if not key:
+        return carry.select(*chunk, F.col(value).alias("__cv"))
+    if len(key) == 1:
+        k = F.col(key[0])
+    else:
+        k = F.to_json(F.struct(*key))
+    return carry.groupBy(*chunk).agg(
+        F.map_from_entries(F.collect_list(F.when(k.isNotNull(), F.struct(k, F.col(value))))).alias("__cmap"),
+        F.max(F.when(k.isNull(), F.col(value))).alias("__cnull"),
+    )
+
+
+def _lookup(key: list[str]) -> Column:
+    if not key:
+        return F.col("__cv")
+    k = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
+    return F.when(k.isNull(), F.col("__cnull")).otherwise(F.try_element_at(F.col("__cmap"), k))
+
+
 def running_aggregates(
     df: DataFrame,
     chunk: Sequence[str],
@@ -131,17 +154,17 @@ def running_aggregates(
     aggregates cover them and ``max_before`` excludes them (``order`` must then be
     one integer column).  Otherwise ``order`` must be unique inside a chunk.
     ``clustered=True`` promises that ``df`` is already hash-partitioned by the
-    chunk columns, and skips the shuffle.
+    chunk columns, and skips the shuffle.  Chunk columns must not be null.
     """
     chunk = list(chunk)
     order = list(order)
     if peers and len(order) != 1:
         raise ValueError("peer ordering needs exactly one integer order column")
-    base = df if clustered else df.repartition(*chunk)
+    measured = df
     for i, spec in enumerate(specs):
-        base = base.withColumn(f"__m{i}", _measure(spec))
+        measured = measured.withColumn(f"__m{i}", _measure(spec))
 
-    rows = base
+    rows = measured if clustered else measured.repartition(*chunk)
     for i, spec in enumerate(specs):
         w = Window.partitionBy(*chunk, *spec.key).orderBy(*order)
         if spec.how == MAX_BEFORE:
@@ -156,17 +179,22 @@ def running_aggregates(
 
     for i, spec in enumerate(specs):
         key = list(spec.key)
-        stats = base.groupBy(*chunk, *key).agg(_agg(spec.how, F.col(f"__m{i}")).alias("__tot"))
-        carry = exclusive_prefix(stats, spec.how, key, chunk, list(coarse), f"__c{i}").drop("__tot")
-        carry = carry.select(*[F.col(c).alias(f"__k_{c}") for c in chunk + key], f"__c{i}")
-        cond = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in chunk + key]
-        rows = rows.join(carry, cond, "left").drop(*[f"__k_{c}" for c in chunk + key])
-        result = _combine(spec.how, F.col(f"__c{i}"), F.col(f"__w{i}"))
+        # Per (chunk, key) aggregate, combined map-side before its shuffle.
+        stats = measured.groupBy(*chunk, *key).agg(_agg(spec.how, F.col(f"__m{i}")).alias("__tot"))
+        carry = exclusive_prefix(stats, spec.how, key, chunk, list(coarse), "__carry")
+        per_chunk = _carry_by_chunk(carry, chunk, key, "__carry")
+        per_chunk = per_chunk.select(*[F.col(c).alias(f"__k_{c}") for c in chunk],
+                                     *[c for c in per_chunk.columns if c not in chunk])
+        cond = [F.col(c) == F.col(f"__k_{c}") for c in chunk]
+        rows = rows.join(per_chunk, cond, "left")
+        result = _combine(spec.how, _lookup(key), F.col(f"__w{i}"))
         if spec.how == SUM:
             result = result.cast(_sum_type(df, spec.value))
-        rows = rows.withColumn(spec.name, result)
+        rows = rows.withColumn(spec.name, result).drop(
+            *[f"__k_{c}" for c in chunk], "__cv", "__cmap", "__cnull"
+        )
 
-    drop = [f"__{p}{i}" for i in range(len(specs)) for p in ("m", "w", "c")]
+    drop = [f"__{p}{i}" for i in range(len(specs)) for p in ("m", "w")]
     return rows.drop(*drop)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.codec import decode_record, message_reason, parse_object, utf8_text
 from parcelflow.schema import CORE_COLUMNS, TOPIC_SCHEMA
+from parcelflow.workspace import spread_small_input
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -62,7 +63,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
     ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail
     the job when ``strict``."""
     obj = parse_object(utf8_text(F.col("value")))
-    src = messages.withColumn("__obj", obj)
+    src = spread_small_input(messages).withColumn("__obj", obj)
     if strict:
         check = F.when(
             F.col("__obj").isNull(),

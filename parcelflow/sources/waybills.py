@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.codec import decode_record, envelope_reason, usable_elements
 from parcelflow.operators.ordered import COUNT, Running, running_aggregates
 from parcelflow.schema import ARCHIVE_CHUNK, CORE_COLUMNS
+from parcelflow.workspace import spread_small_input
 
 POSITION = ["dt", "hour", "file_name", "row_index", "element_index"]
 ELEMENT_ORDER = ["row_index", "element_index"]
@@ -45,7 +46,7 @@ def _guard(df: DataFrame, mode: str) -> DataFrame:
 def envelope_elements(archive: DataFrame, mode: str = SKIP, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each usable envelope: archive position,
     ``element_index`` and the element as VARIANT (``element``)."""
-    src = _guard(archive, mode)
+    src = _guard(spread_small_input(archive), mode)
     return src.select(
         "dt", "hour", "file_name", "row_index", *keep,
         F.posexplode(usable_elements(F.col("message_body"))).alias("element_index", "element"),

@@ -76,3 +76,18 @@ def ship_package(spark: SparkSession) -> None:
     if importlib.util.find_spec("parcelflow") is not None:
         sc.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than the cluster has cores.
+
+    Parsing JSON is the costly step of every job; a small table stored in one
+    file would otherwise be parsed by a single task.  Large inputs already come
+    in many splits and pass through untouched, so this never adds a shuffle of
+    big data.  Streaming inputs pass through as well."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
