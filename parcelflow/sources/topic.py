@@ -59,8 +59,8 @@ def landed_once_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 
 def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLUMNS, strict: bool = False) -> DataFrame:
-    """Decode each usable message into a waybill record (``partition``, ``offset``,
-    ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail
+    """Decode each usable message into a waybill record (``topic``, ``partition``,
+    ``offset``, ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail
     the job when ``strict``."""
     obj = parse_object(utf8_text(F.col("value")))
     src = spread_small_input(messages).withColumn("__obj", obj)
@@ -73,13 +73,14 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
         src = src.where(check.isNull())
     else:
         src = src.where(F.col("__obj").isNotNull())
-    return src.select("partition", "offset", "timestamp", *decode_record("__obj", columns))
+    return src.select("topic", "partition", "offset", "timestamp", *decode_record("__obj", columns))
 
 
 def topic_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be decoded, with ``reason`` (``null_value`` or
     ``not_json``)."""
-    return messages.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
+    src = spread_small_input(messages)
+    return src.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
 
 
 def trace_id(headers: str = "headers", key: str = TRACE_HEADER):
