@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from parcelflow.functions.timefmt import format_utc_trimmed
 from parcelflow.operators.ordered import SUM, exclusive_prefix
-from parcelflow.schema import ARCHIVE_CHUNK, ARCHIVE_ROW_ORDER
+from parcelflow.schema import ARCHIVE_CHUNK
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
