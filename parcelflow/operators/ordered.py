@@ -115,29 +115,6 @@ def exclusive_prefix(
     return joined.withColumn(out, _combine(how, F.col("__cin"), F.col("__in"))).drop("__in", "__cin")
 
 
-def _carry_by_chunk(carry: DataFrame, chunk: list[str], key: list[str], value: str) -> DataFrame:
-    """One row per chunk: the carries of its keys.  A single key becomes a map
-    ``key -> carry`` plus the carry of the null key; several keys are looked up by
-    their JSON text.  Joining on the chunk alone keeps the rows' partitioning."""
-    if not key:
-        return carry.select(*chunk, F.col(value).alias("__cv"))
-    if len(key) == 1:
-        k = F.col(key[0])
-    else:
-        k = F.to_json(F.struct(*key))
-    return carry.groupBy(*chunk).agg(
-        F.map_from_entries(F.collect_list(F.when(k.isNotNull(), F.struct(k, F.col(value))))).alias("__cmap"),
-        F.max(F.when(k.isNull(), F.col(value))).alias("__cnull"),
-    )
-
-
-def _lookup(key: list[str]) -> Column:
-    if not key:
-        return F.col("__cv")
-    k = F.col(key[0]) if len(key) == 1 else F.to_json(F.struct(*key))
-    return F.when(k.isNull(), F.col("__cnull")).otherwise(F.try_element_at(F.col("__cmap"), k))
-
-
 def running_aggregates(
     df: DataFrame,
     chunk: Sequence[str],
@@ -145,7 +122,6 @@ def running_aggregates(
     specs: Sequence[Running],
     coarse: Sequence[str] = (),
     peers: bool = False,
-    clustered: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` spec, evaluated in the global order
     ``(chunk..., order...)``.
@@ -153,49 +129,53 @@ def running_aggregates(
     ``peers=True`` treats rows with equal ``order`` values as peers: inclusive
     aggregates cover them and ``max_before`` excludes them (``order`` must then be
     one integer column).  Otherwise ``order`` must be unique inside a chunk.
-    ``clustered=True`` promises that ``df`` is already hash-partitioned by the
-    chunk columns, and skips the shuffle.  Chunk columns must not be null.
+    Chunk columns must not be null.
+
+    The carry of each ``(chunk, key)`` enters the data as one *marker row* placed
+    before the chunk's rows; the windows then add it like any earlier row, so no
+    join is needed and the rows are shuffled exactly once.
     """
     chunk = list(chunk)
     order = list(order)
     if peers and len(order) != 1:
         raise ValueError("peer ordering needs exactly one integer order column")
-    measured = df
+    measured = df.withColumn("__mark", F.lit(1))
     for i, spec in enumerate(specs):
         measured = measured.withColumn(f"__m{i}", _measure(spec))
 
-    rows = measured if clustered else measured.repartition(*chunk)
-    for i, spec in enumerate(specs):
-        w = Window.partitionBy(*chunk, *spec.key).orderBy(*order)
-        if spec.how == MAX_BEFORE:
-            w = w.rangeBetween(Window.unboundedPreceding, -1) if peers else w.rowsBetween(Window.unboundedPreceding, -1)
-        else:
-            w = (
-                w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-                if peers
-                else w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-        rows = rows.withColumn(f"__w{i}", _agg(spec.how, F.col(f"__m{i}")).over(w))
-
+    combined = measured
     for i, spec in enumerate(specs):
         key = list(spec.key)
         # Per (chunk, key) aggregate, combined map-side before its shuffle.
-        stats = measured.groupBy(*chunk, *key).agg(_agg(spec.how, F.col(f"__m{i}")).alias("__tot"))
+        aggs = [_agg(spec.how, F.col(f"__m{i}")).alias("__tot")]
+        if peers:
+            aggs.append(F.min(order[0]).alias("__first"))
+        stats = measured.groupBy(*chunk, *key).agg(*aggs)
         carry = exclusive_prefix(stats, spec.how, key, chunk, list(coarse), "__carry")
-        per_chunk = _carry_by_chunk(carry, chunk, key, "__carry")
-        per_chunk = per_chunk.select(*[F.col(c).alias(f"__k_{c}") for c in chunk],
-                                     *[c for c in per_chunk.columns if c not in chunk])
-        cond = [F.col(c) == F.col(f"__k_{c}") for c in chunk]
-        rows = rows.join(per_chunk, cond, "left")
-        result = _combine(spec.how, _lookup(key), F.col(f"__w{i}"))
-        if spec.how == SUM:
-            result = result.cast(_sum_type(df, spec.value))
-        rows = rows.withColumn(spec.name, result).drop(
-            *[f"__k_{c}" for c in chunk], "__cv", "__cmap", "__cnull"
+        marker_cols = [*chunk, *key, F.lit(0).alias("__mark"), F.col("__carry").alias(f"__m{i}")]
+        if peers:
+            marker_cols.append((F.col("__first") - 1).cast(df.schema[order[0]].dataType).alias(order[0]))
+        markers = carry.where(F.col("__carry").isNotNull()).select(*marker_cols)
+        combined = combined.unionByName(markers, allowMissingColumns=True)
+
+    rows = combined.repartition(*chunk)
+    for i, spec in enumerate(specs):
+        w = Window.partitionBy(*chunk, *spec.key)
+        w = w.orderBy(*order) if peers else w.orderBy("__mark", *order)
+        upper = -1 if spec.how == MAX_BEFORE else Window.currentRow
+        w = w.rangeBetween(Window.unboundedPreceding, upper) if peers else w.rowsBetween(
+            Window.unboundedPreceding, upper
         )
+        agg = F.max if spec.how == MAX_BEFORE else F.sum
+        value = agg(F.col(f"__m{i}")).over(w)
+        if spec.how == SUM:
+            value = value.cast(_sum_type(df, spec.value))
+        elif spec.how == COUNT:
+            value = F.coalesce(value, F.lit(0)).cast("long")
+        rows = rows.withColumn(spec.name, value)
 
-    drop = [f"__{p}{i}" for i in range(len(specs)) for p in ("m", "w")]
-    return rows.drop(*drop)
+    drop = ["__mark", *[f"__m{i}" for i in range(len(specs))]]
+    return rows.where(F.col("__mark") == 1).drop(*drop)
 
 
 def _sum_type(df: DataFrame, column: str) -> T.DataType:
