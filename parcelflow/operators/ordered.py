@@ -13,13 +13,15 @@ in two parts:
 1. inside its chunk, with a window partitioned by ``(chunk, key)``; the input is
    shuffled once, by chunk, and every window reuses that layout;
 2. the *carry* from all earlier chunks of the same key, from a small table with
-   one row per ``(key, chunk)``: the chunk's aggregate, then an exclusive prefix
-   over chunks.  With ``coarse`` columns (a prefix of the chunk columns, such as
-   day and hour) the prefix is taken in two levels, so no task ever sees more
-   than the chunks of one coarse unit or the coarse units of one key.
-
-The carry table is joined back on ``(chunk, key)``; Spark broadcasts it when
-adaptive execution measures it small and shuffles it otherwise.
+   one row per ``(key, chunk)``: the chunk's aggregate (combined map-side), then
+   an exclusive prefix over chunks.  With ``coarse`` columns (a prefix of the
+   chunk columns, such as day and hour) the prefix is taken in two levels, so no
+   task ever sees more than the chunks of one coarse unit or the coarse units of
+   one key.
+
+Each carry enters the data as one marker row placed before its chunk's rows, so
+the windows add it like any earlier row: there is no join back and no per-row
+lookup, however many keys a chunk holds.
 
 Chunks must be ordered by their columns, and every row of a chunk must come
 after every row of each earlier chunk.
