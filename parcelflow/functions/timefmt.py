@@ -58,6 +58,12 @@ def tumbling_start_ms(t_ms: Column, size_ms: int, offset_ms: int) -> Column:
     return t_ms - F.pmod(t_ms - F.lit(offset_ms), F.lit(size_ms))
 
 
+def utc_hour(ts: Column) -> Column:
+    """An instant truncated to the start of its UTC hour (independent of the
+    session time zone, unlike ``date_trunc``)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def tumbling_window(ts: Column, size_ms: int, offset_ms: int) -> tuple[Column, Column]:
     """``(start, end)`` TIMESTAMPs of the offset tumbling window holding instant ``ts``."""
     start = tumbling_start_ms(epoch_ms(ts), size_ms, offset_ms)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codec import encode_record
-from parcelflow.functions.timefmt import event_time
+from parcelflow.functions.timefmt import event_time, utc_hour
 from parcelflow.operators.ordered import (
     CHUNKS,
     COARSE,
@@ -220,7 +220,7 @@ def approx_distinct_waybills(spark: SparkSession, tables: str, rsd: float = 0.01
     recs = waybill_records(
         waybill_archive(spark, tables), ["waybill_no", "send_time", "product_type_name"], keep=["source_time"]
     ).where(F.col("waybill_no").isNotNull())
-    hour = F.date_trunc("hour", event_time(F.col("send_time"), F.col("source_time")))
+    hour = utc_hour(event_time(F.col("send_time"), F.col("source_time")))
     return recs.groupBy(hour.alias("event_hour"), "product_type_name").agg(
         F.approx_count_distinct("waybill_no", rsd).cast("long").alias("approx_waybills")
     )
