@@ -19,14 +19,13 @@ from parcelflow.functions.codec import encode_record
 from parcelflow.sinks.tables import BatchTable
 from parcelflow.sinks.topics import message_columns
 from parcelflow.sources.archive import partition_filter
-from parcelflow.sources.topic import landed_once_stream, topic_records
+from parcelflow.plans.archive_jobs import CHOSEN_HOURS
+from parcelflow.sources.topic import ARRIVAL, landed_once_stream, topic_records
 from parcelflow.sources.waybills import POSITION, waybill_records
 from parcelflow.streaming.running import running_in_state
 from parcelflow.streaming.sources import archive_stream
 from parcelflow.streaming.windows import event_window_stream, live_arrival_windows
 
-CHOSEN_HOURS = {"2023-05-06": [3, 6, 8, 18, 20]}
-ARRIVAL = ["timestamp", "partition", "offset"]
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:

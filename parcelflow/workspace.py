@@ -11,8 +11,11 @@ without the setting gets a fresh folder of its own, as in tests.
 
 from __future__ import annotations
 
+import importlib.util
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,10 +59,6 @@ def ship_package(spark: SparkSession) -> None:
     functions of the stateful streaming jobs.  The package is zipped on the driver
     and distributed with ``addPyFile``; a package installed on the workers needs
     no shipping, and this is a no-op after the first call per application."""
-    import importlib.util
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
