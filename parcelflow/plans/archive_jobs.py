@@ -177,9 +177,11 @@ def kept_and_late(spark: SparkSession, tables: str) -> DataFrame:
     its event time, its 30 s window (offset 5 s), the watermark in force (largest
     earlier event time) and whether it is late."""
     recs = decoded(waybill_archive(spark, tables), ["send_time", "product_type_name"], keep=["source_time"])
-    recs = with_record_ordinal(recs)
-    recs = recs.withColumn("event_time", event_time(F.col("send_time"), F.col("source_time")))
-    recs = with_time_chunks(recs, "source_time")
+    recs = with_record_ordinal(recs).select(
+        "ordinal", "source_time", "product_type_name",
+        event_time(F.col("send_time"), F.col("source_time")).alias("event_time"),
+    )
+    recs = materialize(with_time_chunks(recs, "source_time"), "replay-order")
     spec = Running("watermark", MAX_BEFORE, "event_time")
     out = running_aggregates(recs, CHUNKS, ["source_time", "ordinal"], [spec], coarse=COARSE)
     out = with_window(out, "event_time", EVENT_WINDOW_MS, EVENT_WINDOW_OFFSET_MS)

@@ -95,3 +95,25 @@ def test_strict_lateness_rule(spark):
     assert counts == {5000: 3, 35000: 3, 65000: 1}
     late = sorted(r["e"] // 1000 for r in out.join(kept, "seq", "left_anti").collect())
     assert late == [10, 11]
+
+
+def test_topic_strict_mode_fails_on_undecodable(spark):
+    from parcelflow.sources.topic import topic_records
+
+    rows = [(None, b'{"goodsName": "x"}', "t", 0, 1, dt.datetime(2023, 5, 6, tzinfo=UTC), 0, None),
+            (None, b"not json", "t", 0, 2, dt.datetime(2023, 5, 6, tzinfo=UTC), 0, None)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                     "timestamp timestamp, timestampType int, "
+                                     "headers array<struct<key:string,value:binary>>")
+    assert [r["goods_name"] for r in topic_records(df).collect()] == ["x"]
+    with pytest.raises(Exception):
+        topic_records(df, strict=True).collect()
+
+
+def test_invalid_utf8_is_not_json(spark):
+    from parcelflow.sources.topic import topic_quarantine
+
+    rows = [(b'{"a": "\\xff"}'.replace(b"\\xff", b"\xff"), 1), (None, 2), (b'{"a": 1}', 3)]
+    df = spark.createDataFrame(rows, "value binary, offset long")
+    got = {r["offset"]: r["reason"] for r in topic_quarantine(df).collect()}
+    assert got == {1: "not_json", 2: "null_value"}
