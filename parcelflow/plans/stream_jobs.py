@@ -133,3 +133,41 @@ def publish_records(records: DataFrame, topic, checkpoint: str, trigger: dict |
         msgs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
+
+
+def latest_images_stream(
+    spark: SparkSession, archive_root: str, table: BatchTable, checkpoint: str, max_files: int = 64,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the current image of every waybill number as archive files arrive.
+
+    Each micro-batch writes, per waybill number, its latest image in the batch (all
+    61 fields and the archive position) and its image count, into its own batch
+    folder; :func:`current_images` merges the batches on read.  Rerunning a batch
+    after a stop rewrites the same folder, so the table does not change."""
+    recs = waybill_records(archive_stream(spark, archive_root, max_files=max_files), None)
+    recs = recs.where(F.col("waybill_no").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pos = F.struct(*POSITION)
+        rest = [c for c in batch.columns if c not in ("waybill_no", *POSITION)]
+        latest = batch.groupBy("waybill_no").agg(
+            F.max_by(F.struct(*POSITION, *rest), pos).alias("img"), F.count(F.lit(1)).alias("n_images")
+        )
+        table.write(latest.select("waybill_no", "n_images", "img.*"), batch_id)
+
+    return (
+        recs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
+def current_images(spark: SparkSession, table: BatchTable) -> DataFrame:
+    """The current-state table: per waybill number, the image with the highest
+    archive position over all batches, and the total image count."""
+    rows = table.read(spark)
+    rest = [c for c in rows.columns if c not in ("waybill_no", "n_images", "batch")]
+    merged = rows.groupBy("waybill_no").agg(
+        F.max_by(F.struct(*rest), F.struct(*POSITION)).alias("img"), F.sum("n_images").alias("n_images")
+    )
+    return merged.select("waybill_no", "n_images", "img.*")
