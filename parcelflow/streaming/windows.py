@@ -48,18 +48,22 @@ def event_window_stream(
     )
 
 
-_LIVE_STATE = "starts array<long>, counts array<long>"
+_LIVE_STATE = "n long"
 
 
 def live_arrival_windows(
     records: DataFrame, size_ms: int = 5_000, offset_ms: int = 2_000, key: str = "product_type_name"
 ) -> DataFrame:
     """Counts per key in offset windows of the wall-clock arrival time, emitted
-    when the window ends -- by a processing-time timeout if no input arrives.
+    when the window ends -- by a processing-time timeout, so also when no more
+    input arrives.
 
-    Output: ``window_start_ms``, ``window_end_ms``, key, ``n``, ``fired_at``."""
+    State is kept per (key, window): a running count whose timeout is the window
+    end, so each call sees at most one window of one key.  Output:
+    ``window_start_ms``, ``window_end_ms``, key, ``n``, ``fired_at``."""
     ship_package(records.sparkSession)
-    arrived = records.select(key, F.unix_millis(F.current_timestamp()).alias("arrival_ms"))
+    arrival = F.unix_millis(F.current_timestamp())
+    arrived = records.select(key, (arrival - F.pmod(arrival - F.lit(offset_ms), F.lit(size_ms))).alias("window_start_ms"))
     out_schema = T.StructType(
         [
             T.StructField("window_start_ms", T.LongType()),
@@ -70,33 +74,22 @@ def live_arrival_windows(
         ]
     )
 
-    def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        open_windows = dict(zip(starts, counts))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for t in pdf["arrival_ms"].tolist():
-                    s = t - (t - offset_ms) % size_ms
-                    open_windows[s] = open_windows.get(s, 0) + 1
-        now = state.getCurrentProcessingTimeMs()
-        done = sorted(s for s in open_windows if s + size_ms <= now)
-        if done:
-            fired = pd.Timestamp(now, unit="ms")
+    def step(group, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        k, start = group
+        end = int(start) + size_ms
+        if state.hasTimedOut:
+            now = state.getCurrentProcessingTimeMs()
+            n = state.get[0]
+            state.remove()
             yield pd.DataFrame(
-                {
-                    "window_start_ms": done,
-                    "window_end_ms": [s + size_ms for s in done],
-                    key: [key_tuple[0]] * len(done),
-                    "n": [open_windows.pop(s) for s in done],
-                    "fired_at": [fired] * len(done),
-                }
+                {"window_start_ms": [int(start)], "window_end_ms": [end], key: [k], "n": [int(n)],
+                 "fired_at": [pd.Timestamp(now, unit="ms")]}
             )
-        if open_windows:
-            state.update((list(open_windows), list(open_windows.values())))
-            state.setTimeoutDuration(max(1, min(open_windows) + size_ms - now))
-        else:
-            state.remove()
+            return
+        n = (state.get[0] if state.exists else 0) + sum(len(pdf) for pdf in batches)
+        state.update((n,))
+        state.setTimeoutDuration(max(1, end - state.getCurrentProcessingTimeMs()))
 
-    return arrived.groupBy(key).applyInPandasWithState(
+    return arrived.groupBy(key, "window_start_ms").applyInPandasWithState(
         step, out_schema, _LIVE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
