@@ -23,6 +23,7 @@ def _archive(spark, bodies):
 
 
 def test_both_key_styles_decode_alike(spark):
+    # made-up envelope holding both key styles
     body = ('{"data": [{"waybill_no": "WB1", "goods_name": "books", "calc_weight": "1.50", "sign_type": "20",'
             ' "send_time": "2023-05-06 03:00:00"}, {"waybillNo": "WB2", "goodsName": "books", "calcWeight": 2.25,'
             ' "signType": 10, "sendTime": 1683342000000}]}')
@@ -50,6 +51,7 @@ def test_every_digit_is_kept(spark):
 
 
 def test_unusable_envelopes(spark):
+    # made-up broken bodies, one per failure reason
     bodies = [None, "{bad", "{}", '{"data": null}', '{"data": [null]}', "[1]", '{"data": [1, {}]}']
     reasons = [r["reason"] for r in envelope_quarantine(_archive(spark, bodies)).orderBy("row_index").collect()]
     assert reasons == ["null_body", "bad_json", "no_data_array", "no_data_array", "bad_element", "bad_json",
@@ -60,6 +62,7 @@ def test_unusable_envelopes(spark):
 
 
 def test_out_of_range_and_bad_values_give_null(spark):
+    # made-up values that are out of range or unreadable
     body = ('{"data": [{"sendTime": 99999999999999999, "signType": "x", "totalPiece": 1e40,'
             ' "calcWeight": "abc", "signTime": "2023-02-30 00:00:00"}]}')
     r = waybill_records(_archive(spark, [body])).first()
@@ -100,6 +103,7 @@ def test_strict_lateness_rule(spark):
 def test_topic_strict_mode_fails_on_undecodable(spark):
     from parcelflow.sources.topic import topic_records
 
+    # made-up messages: one decodable, one not JSON
     rows = [(None, b'{"goodsName": "x"}', "t", 0, 1, dt.datetime(2023, 5, 6, tzinfo=UTC), 0, None),
             (None, b"not json", "t", 0, 2, dt.datetime(2023, 5, 6, tzinfo=UTC), 0, None)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
@@ -113,6 +117,7 @@ def test_topic_strict_mode_fails_on_undecodable(spark):
 def test_invalid_utf8_is_not_json(spark):
     from parcelflow.sources.topic import topic_quarantine
 
+    # made-up values: invalid UTF-8 bytes, a tombstone, a valid object
     rows = [(b'{"a": "\\xff"}'.replace(b"\\xff", b"\xff"), 1), (None, 2), (b'{"a": 1}', 3)]
     df = spark.createDataFrame(rows, "value binary, offset long")
     got = {r["offset"]: r["reason"] for r in topic_quarantine(df).collect()}
