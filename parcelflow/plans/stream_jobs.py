@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelflow.functions.codec import encode_record
 from parcelflow.sinks.tables import BatchTable
 from parcelflow.sinks.topics import message_columns
-from parcelflow.sources.archive import partition_filter
+from parcelflow.sources.archive import partition_filter, partition_glob
 from parcelflow.plans.archive_jobs import CHOSEN_HOURS
+from parcelflow.plans.replay_jobs import DISPATCH_HOUR, TRACKING_DAY
 from parcelflow.sources.topic import ARRIVAL, landed_once_stream, topic_records
 from parcelflow.sources.waybills import POSITION, waybill_records
+from parcelflow.streaming.replay import replay
 from parcelflow.streaming.running import running_in_state
 from parcelflow.streaming.sources import archive_stream
 from parcelflow.streaming.windows import event_window_stream, live_arrival_windows
@@ -36,7 +38,8 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, m
 
 
 def _chosen_records(spark: SparkSession, archive_root: str, hours: Mapping, columns, max_files: int) -> DataFrame:
-    s = archive_stream(spark, archive_root, max_files=max_files).where(partition_filter(hours))
+    s = archive_stream(spark, archive_root, glob=partition_glob(hours), max_files=max_files)
+    s = s.where(partition_filter(hours))
     return waybill_records(s, columns)
 
 
@@ -171,3 +174,25 @@ def current_images(spark: SparkSession, table: BatchTable) -> DataFrame:
         F.max_by(F.struct(*rest), F.struct(*POSITION)).alias("img"), F.sum("n_images").alias("n_images")
     )
     return merged.select("waybill_no", "n_images", "img.*")
+
+
+def replay_stream(
+    spark: SparkSession, archive_root: str, partitions: Mapping, topic, progress: BatchTable, log: BatchTable,
+    checkpoint: str, every: int = 10_000, max_files: int = 64, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Replay the chosen partitions of an archive folder to ``topic`` unchanged,
+    with every-Nth progress rows; resumable from ``checkpoint``."""
+    s = archive_stream(spark, archive_root, glob=partition_glob(partitions), max_files=max_files)
+    return replay(s.where(partition_filter(partitions)), topic, progress, log, checkpoint, every, trigger)
+
+
+def dispatch_hour_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, log: BatchTable,
+                                checkpoint: str, every: int = 10_000) -> StreamingQuery:
+    """One hour of the dispatch archive (2023-05-10, hour 0) to a topic."""
+    return replay_stream(spark, archive_root, DISPATCH_HOUR, topic, progress, log, checkpoint, every)
+
+
+def tracking_day_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, log: BatchTable,
+                               checkpoint: str, every: int = 10_000) -> StreamingQuery:
+    """One whole day of the tracking archive (2023-05-09), hour by hour, to a topic."""
+    return replay_stream(spark, archive_root, TRACKING_DAY, topic, progress, log, checkpoint, every)

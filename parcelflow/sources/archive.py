@@ -40,6 +40,17 @@ def partition_filter(partitions: Mapping[str | _dt.date, Iterable[int] | None])
     return cond
 
 
+def partition_glob(partitions: Mapping[str | _dt.date, Iterable[int] | None]) -> str:
+    """A path glob matching the ``dt=<day>/hour=<h>`` folders of the chosen
+    partitions, for sources that list files (such as file streams)."""
+    parts = []
+    for day, hours in partitions.items():
+        d = day.isoformat() if isinstance(day, _dt.date) else _dt.date.fromisoformat(day).isoformat()
+        h = "*" if hours is None else "{" + ",".join(str(int(x)) for x in hours) + "}"
+        parts.append(f"dt={d}/hour={h}")
+    return parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+
+
 def select_partitions(df: DataFrame, partitions: Mapping[str | _dt.date, Iterable[int] | None]) -> DataFrame:
     """Rows of the chosen partitions only."""
     return df.where(partition_filter(partitions))
