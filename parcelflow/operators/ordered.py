@@ -15,9 +15,10 @@ in two parts:
 2. the *carry* from all earlier chunks of the same key, from a small table with
    one row per ``(key, chunk)``: the chunk's aggregate (combined map-side), then
    an exclusive prefix over chunks.  With ``coarse`` columns (a prefix of the
-   chunk columns, such as day and hour) the prefix is taken in two levels, so no
-   task ever sees more than the chunks of one coarse unit or the coarse units of
-   one key.
+   chunk columns, such as day and hour) the prefix is taken in two levels -- the
+   carry of each coarse unit enters its unit as a leading row, the same way as
+   below -- so no task ever sees more than the chunks of one coarse unit or the
+   coarse units of one key.
 
 Each carry enters the data as one marker row placed before its chunk's rows, so
 the windows add it like any earlier row: there is no join back and no per-row
@@ -59,18 +60,6 @@ class Running:
     where: Column | None = None
 
 
-def _nullable_add(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
-def _combine(how: str, a: Column, b: Column) -> Column:
-    if how == MAX_BEFORE:
-        return F.greatest(a, b)
-    if how == COUNT:
-        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return _nullable_add(a, b)
-
-
 def _agg(how: str, c: Column) -> Column:
     if how == MAX_BEFORE:
         return F.max(c)
@@ -103,18 +92,17 @@ def exclusive_prefix(
     if not coarse or not fine:
         w = Window.partitionBy(*key).orderBy(*chunk).rowsBetween(*before)
         return stats.withColumn(out, _merge(how, F.col("__tot")).over(w))
-    w1 = Window.partitionBy(*key, *coarse).orderBy(*fine).rowsBetween(*before)
-    inner = stats.withColumn("__in", _merge(how, F.col("__tot")).over(w1))
+    # Level 2: the carry of each coarse unit from the earlier units of its key.
     w2 = Window.partitionBy(*key).orderBy(*coarse).rowsBetween(*before)
-    outer = (
-        inner.groupBy(*key, *coarse)
-        .agg(_merge(how, F.col("__tot")).alias("__ctot"))
-        .withColumn("__cin", _merge(how, F.col("__ctot")).over(w2))
-        .select(*[F.col(c).alias(f"__o_{c}") for c in (*key, *coarse)], "__cin")
+    units = stats.groupBy(*key, *coarse).agg(_merge(how, F.col("__tot")).alias("__ctot"))
+    markers = units.select(
+        *key, *coarse, F.lit(0).alias("__unit"), _merge(how, F.col("__ctot")).over(w2).alias("__tot")
     )
-    cond = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in key] + [F.col(c) == F.col(f"__o_{c}") for c in coarse]
-    joined = inner.join(outer, cond, "inner").drop(*[f"__o_{c}" for c in (*key, *coarse)])
-    return joined.withColumn(out, _combine(how, F.col("__cin"), F.col("__in"))).drop("__in", "__cin")
+    # Level 1: inside a coarse unit, that carry enters as a row ahead of its chunks.
+    w1 = Window.partitionBy(*key, *coarse).orderBy("__unit", *fine).rowsBetween(*before)
+    both = stats.withColumn("__unit", F.lit(1)).unionByName(markers, allowMissingColumns=True)
+    out_df = both.withColumn(out, _merge(how, F.col("__tot")).over(w1))
+    return out_df.where(F.col("__unit") == 1).drop("__unit")
 
 
 def running_aggregates(
