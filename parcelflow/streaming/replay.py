@@ -27,10 +27,11 @@ from parcelflow.sources.archive import with_row_ordinal
 
 def _earlier(spark: SparkSession, log: BatchTable, batch_id: int) -> tuple[int, int | None]:
     """Rows of earlier batches and the replay's start time (epoch ms), from the log."""
-    if not log.exists(spark):
+    rows = log.read_if_written(spark)
+    if rows is None:
         return 0, None
     row = (
-        log.read(spark)
+        rows
         .where(F.col("batch") < batch_id)
         .agg(F.sum("n_rows").alias("n"), F.min("started_ms").alias("t0"))
         .first()

@@ -1,6 +1,8 @@
 """Plan checks: filters reach the scan, decoding stays in the JVM, rows are shuffled
 by chunk, and nothing but small aggregates is gathered into one partition."""
 
+import contextlib
+import io
 import re
 
 from parcelflow.plans import archive_jobs as A
@@ -8,7 +10,10 @@ from parcelflow.plans import topic_jobs as TJ
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_chosen_hours_reach_the_scan(spark, tables):
