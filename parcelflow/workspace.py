@@ -11,7 +11,6 @@ without the setting gets a fresh folder of its own, as in tests.
 
 from __future__ import annotations
 
-import importlib.util
 import os
 import tempfile
 import uuid
@@ -64,6 +63,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    # The zip is a driver-side artifact: addPyFile serves it to the executors.
     out_dir = tempfile.mkdtemp(prefix="parcelflow-pkg-")
     zpath = os.path.join(out_dir, "parcelflow.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
@@ -72,8 +72,7 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    if importlib.util.find_spec("parcelflow") is not None:
-        sc.addPyFile(zpath)
+    sc.addPyFile(zpath)
     _SHIPPED.add(app)
 
 
