@@ -182,11 +182,22 @@ TIME_CHUNK = "__tchunk"
 TIME_COARSE = "__tcoarse"
 
 
-def with_time_chunks(df: DataFrame, ts: str, width_seconds: int = 60, per_coarse: int = 60) -> DataFrame:
+ARRIVAL_CHUNK_SECONDS = 10
+
+
+def with_time_chunks(
+    df: DataFrame, ts: str, width_seconds: int = ARRIVAL_CHUNK_SECONDS, per_coarse: int | None = None
+) -> DataFrame:
     """Add time-bucket chunk columns for an order that starts with instant ``ts``:
     ``__tchunk`` (buckets of ``width_seconds``) and ``__tcoarse`` (runs of
-    ``per_coarse`` buckets).  Use them as ``chunk=[__tcoarse, __tchunk]`` and
-    ``coarse=[__tcoarse]``; drop them afterwards."""
+    ``per_coarse`` buckets, an hour by default).  Use them as
+    ``chunk=[__tcoarse, __tchunk]`` and ``coarse=[__tcoarse]``; drop them afterwards.
+
+    A bucket is the unit of work of the ordered windows: pick the width so that
+    a bucket's rows fit a task comfortably (10 s holds 10 million rows at a
+    million messages a second)."""
+    if per_coarse is None:
+        per_coarse = max(1, 3600 // int(width_seconds))
     width_us = int(width_seconds) * 1_000_000
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)).cast("long")
     return df.withColumn(TIME_CHUNK, bucket).withColumn(
