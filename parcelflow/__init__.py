@@ -8,4 +8,3 @@ watermark.  Every function takes and returns DataFrames; jobs in
 ``parcelflow.plans`` compose them.
 """
 
-__all__ = ["schema"]
