@@ -53,8 +53,8 @@ ALNUM_FOLDED = _alphabet(_NOT_ALNUM, fold_case=True)
 #: Every byte counts.
 RAW = _alphabet(b"", fold_case=False)
 
-_BASE = 0x9E3779B97F4A7C15 | 3
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15 | 3
+INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -79,9 +79,9 @@ def hash_ranges(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
         j = max(i + 1, int(np.searchsorted(ends, base + _BLOCK, "right")))
         span = buf[base : ends[j - 1]]
         sums = np.zeros(len(span) + 1, np.uint64)
-        np.cumsum(codes[span] * powers(_BASE, len(span)), out=sums[1:])
+        np.cumsum(codes[span] * powers(BASE, len(span)), out=sums[1:])
         a, b = starts[i:j] - base, ends[i:j] - base
-        out[i:j] = (sums[b] - sums[a]) * powers(_INVERSE, len(span) + 1)[a]
+        out[i:j] = (sums[b] - sums[a]) * powers(INVERSE, len(span) + 1)[a]
         i = j
     return mix(out + (ends - starts).astype(np.uint64))
 
@@ -118,7 +118,7 @@ class Words:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
         found = np.zeros(n, np.uint64)
         for j in range(k):
-            found *= np.uint64(_BASE)
+            found *= np.uint64(BASE)
             found += self.hashes[j : j + n]
         at = np.flatnonzero(np.repeat(self.first[1:], np.diff(self.first))[:n] - np.arange(n) >= k)
         return at, mix(found[at])
@@ -127,7 +127,7 @@ class Words:
         """Hash of all words of text ``i`` as one window."""
         own = self.hashes[self.first[i] : self.first[i + 1]]
         with np.errstate(over="ignore"):
-            return mix(np.array([(own * powers(_BASE, len(own))[::-1]).sum(dtype=np.uint64)]))[0]
+            return mix(np.array([(own * powers(BASE, len(own))[::-1]).sum(dtype=np.uint64)]))[0]
 
     def word(self, i: int) -> bytes:
         return self.buf[self.starts[i] : self.ends[i]].tobytes()
@@ -172,27 +172,28 @@ def slices(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
 
 def map_texts(
     docs: DataFrame,
-    compute: Callable[[list[bytes | None]], dict],
+    compute: Callable[..., dict],
     schema: str,
     keep: tuple[str, ...] | list[str] = ("doc_id",),
     text: str = "text",
+    given: tuple[str, ...] = (),
 ) -> DataFrame:
     """The ``keep`` columns of ``docs``, and columns that ``compute`` derives from the texts.
 
-    ``compute`` gets a list of texts as UTF-8 bytes and returns an array or a list
-    for each field of ``schema``.  Tasks hold a few megabytes of text at a time.
+    ``compute`` gets a list of texts as UTF-8 bytes, and one of each ``given`` column, and returns
+    an array or a list for each field of ``schema``.  Tasks hold a few megabytes of text at a time.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias("_text"))
+    source = docs.select(*[F.col(f"`{c}`") for c in (*keep, *given)], F.col(f"`{text}`").cast("string").alias("_text"))
     added = StructType.fromDDL(schema).fields
-    out = StructType(source.schema.fields[:-1] + added)
+    out = StructType(source.schema.fields[: len(keep)] + added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = to_arrow_schema(out)
         for batch in batches:
             texts = _texts(batch.column(batch.num_columns - 1))
             for a, b in slices(texts):
-                found = compute(texts[a:b])
+                found = compute(texts[a:b], *[batch.column(name).slice(a, b - a).to_pylist() for name in given])
                 columns = [batch.column(i).slice(a, b - a) for i in range(len(keep))]
                 columns += [pa.array(found[f.name], type=target.field(f.name).type) for f in added]
                 yield pa.RecordBatch.from_arrays(columns, names=target.names)
