@@ -32,38 +32,57 @@ from parcelflow.workspace import materialize
 END_OF_DOCUMENT = 1
 #: Pieces whose ranks one task counts.
 RANK_ROWS = 1_000_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins characters across white space.
 
     Each word is tokenized once and its ids are kept, which is many times faster than tokenizing whole
-    texts, with the same ids.  Words of printable ASCII are first cut where the tokenizer cuts them too.
+    texts, with the same ids.  Most words are first cut into letters, digits and marks, which are kept too.
     """
 
     def __init__(self, rules: str):
         self.tokenizer = Tokenizer.from_str(rules)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
     _RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+    _MARKS = re.compile(r"([!-/:-@\[-`{-~]+)")
 
     def _run(self, run: str) -> bytes:
+        """Ids of a part that the tokenizer treats on its own."""
         ids = self.runs.get(run)
         if ids is None:
             if len(self.runs) > _CACHED_WORDS:
                 self.runs.clear()
-            tokens = self.tokenizer.model.tokenize(run)
-            ids = self.runs[run] = np.array([t.id for t in tokens], "<u4").tobytes()
+            if run.isascii():
+                found = [t.id for t in self.tokenize(run)]
+            else:
+                found = self.tokenizer.encode(run, add_special_tokens=False).ids
+            ids = self.runs[run] = b"".join([self.packed[i] for i in found])
         return ids
 
+    def _parts(self, text: str) -> list[str] | None:
+        """The word cut where the tokenizer cuts it for certain; None if that is hard to tell."""
+        if "'" in text or "<|" in text:
+            return None
+        if text.isascii():
+            return self._RUNS.findall(text.lower()) if text.isprintable() else None
+        cut = [part for part in self._MARKS.split(text) if part]
+        if not all(part.isascii() or part[0].isalpha() and part[-1].isalpha() for part in cut):
+            return None
+        return [p for part in cut for p in (self._RUNS.findall(part.lower()) if part.isascii() else (part,))]
+
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable() and "'" not in text and "<|" not in text:
-            ids = b"".join(map(self._run, self._RUNS.findall(text.lower())))
+        parts = self._parts(text)
+        if parts is None:
+            ids = b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = b"".join([self._run(part) for part in parts])
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
         self.words[word] = ids
