@@ -129,7 +129,8 @@ def _meetings(docs: DataFrame, sketched: DataFrame, clusters: DataFrame) -> Data
     placed = members.join(sizes, "cluster").select(
         "cluster", "set_id", "row_key", F.explode(F.when(F.col("parts") == 1, F.array(bin_)).otherwise(pairs)).alias("task")
     )
-    return docs.select(_row_key().alias("row_key"), "text").join(placed, "row_key").drop("row_key")
+    # The members grow with the corpus, so they are never broadcast.
+    return docs.select(_row_key().alias("row_key"), "text").join(placed.hint("shuffle_hash"), "row_key").drop("row_key")
 
 
 def _links(table: pa.Table, k: int, percent: int) -> pa.Table:
@@ -200,7 +201,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Rows of ``docs`` without those that have a near copy with a smaller doc_id, with all columns."""
     gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("row_key").alias("_row_key"))
-    return docs.join(gone, _row_key() == F.col("_row_key"), "left_anti")
+    return docs.join(gone.hint("shuffle_hash"), _row_key() == F.col("_row_key"), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
