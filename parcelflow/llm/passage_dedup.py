@@ -80,7 +80,8 @@ def _repeated(docs: DataFrame) -> DataFrame:
     copies = runs.join(shared.where("first_doc != last_doc"), "run").where("doc != first_doc")
     alone = spans.where("again").select(F.lit(None).cast("long").alias("run"), "doc", F.lit(None).cast("long").alias("first_doc"))
     found = copies.select("run", "doc", "first_doc").union(alone).groupBy(F.col("doc").alias("_doc"))
-    return found.agg(F.collect_list("run").alias("_runs"), F.sort_array(F.collect_set("first_doc")).alias("_first_docs"))
+    listed = found.agg(F.collect_list("run").alias("_runs"), F.sort_array(F.collect_set("first_doc")).alias("_first_docs"))
+    return listed.hint("shuffle_hash")  # grows with the corpus, so it is never broadcast
 
 
 def _cut(texts: list[bytes | None], repeated: list[list[int] | None]) -> dict:
