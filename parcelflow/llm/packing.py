@@ -72,7 +72,7 @@ class WordTokenizer:
         if text.isascii():
             return self._RUNS.findall(text.lower()) if text.isprintable() else None
         cut = [part for part in self._MARKS.split(text) if part]
-        if not all(part.isascii() or part[0].isalpha() and part[-1].isalpha() for part in cut):
+        if not all(part.isprintable() if part.isascii() else part[0].isalpha() and part[-1].isalpha() for part in cut):
             return None
         return [p for part in cut for p in (self._RUNS.findall(part.lower()) if part.isascii() else (part,))]
 
