@@ -6,8 +6,8 @@ per row and decimals keep every digit.
 
 Rules (lenient binding of a JSON object to the 61 waybill fields):
 
-* each column takes the member named by its camelCase wire name, else the member
-  named by the column itself (snake_case), exact case; unknown members are ignored;
+* each column takes the member named by its camelCase wire name if there is one, else
+  the member named by the column itself (snake_case), exact case; unknown members are ignored;
 * text keeps strings verbatim;
 * integers and decimals accept JSON numbers or numeric strings; decimals are exact;
 * timestamps accept epoch milliseconds (number or digits) or ``yyyy-MM-dd HH:mm:ss``
@@ -31,12 +31,20 @@ from pyspark.sql import types as T
 from parcelflow.functions.timefmt import MAX_EPOCH_MS, MIN_EPOCH_MS
 from parcelflow.schema import FIELD_BY_COLUMN, WAYBILL_FIELDS, Field
 
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one JSON object, else null."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is one JSON object, else null.
+
+    The parser ignores whatever follows the first value, so the text is parsed as the
+    only element of an array, which text after the object makes invalid or longer."""
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    only = F.transform(
+        parsed,
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return F.when(text.rlike(_OBJECT), F.get(only, F.lit(0)))
 
 
 def data_array(envelope: Column) -> Column:
@@ -62,9 +70,8 @@ def envelope_reason(body: Column) -> Column:
     )
 
 
-def usable_elements(body: Column) -> Column:
-    """The ``data`` elements of a usable envelope (ARRAY<VARIANT>), null otherwise."""
-    arr = data_array(parse_object(body))
+def usable_elements(arr: Column) -> Column:
+    """The elements of an envelope's ``data_array`` if all are objects, null otherwise."""
     return F.when(F.forall(arr, is_object), arr)
 
 
@@ -93,7 +100,12 @@ def _field_sql(v: str, f: Field) -> str:
         parts = [_timestamp_sql(v, n) for n in names]
     else:
         parts = [_member_sql(v, n, dt.simpleString()) for n in names]
-    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+    if not isinstance(dt, T.StringType):  # the functions read true as 1
+        kinds = [f"schema_of_variant({_member_sql(v, n, 'variant')})" for n in names]
+        parts = [f"CASE WHEN {k} <> 'BOOLEAN' THEN {p} END" for k, p in zip(kinds, parts, strict=True)]
+    if len(parts) == 1:
+        return parts[0]
+    return f"CASE WHEN {_member_sql(v, f.wire, 'variant')} IS NOT NULL THEN {parts[0]} ELSE {parts[1]} END"
 
 
 @functools.lru_cache(maxsize=1024)

@@ -14,35 +14,26 @@ from pyspark.sql import functions as F
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to TIMESTAMP; null when out of the representable range."""
-    return F.when(ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), F.timestamp_millis(ms))
-
-
-def utc_text_to_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null when malformed or invalid.
-
-    The zone is appended to the text and parsed with it, so the result does not
-    depend on the session time zone."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
+def format_utc_trimmed(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, then ``.`` and the fraction when it is not zero,
+    without trailing zeros.
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    The text is built from the epoch value: local time would be ambiguous in the
+    hour that a session time zone repeats when summer time ends."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
 
 
-def format_utc(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC text (24-hour clock by default)."""
-    return F.date_format(utc_wall_clock(ts), pattern)
+def format_utc(ts: Column) -> Column:
+    """Format an instant as UTC text ``yyyy-MM-dd HH:mm:ss``."""
+    return F.substring_index(format_utc_trimmed(ts), ".", 1)
 
 
-def format_utc_trimmed(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC, then ``.`` and the fraction when it is not zero,
-    without trailing zeros."""
-    base = format_utc(ts, "yyyy-MM-dd HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(utc_wall_clock(ts), "SSSSSS"), "0+$", "")
-    return F.when(ts.isNull(), F.lit(None)).when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
+def utc_hour(ts: Column) -> Column:
+    """UTC day and hour of an instant, as text ``yyyy-MM-dd-HH``."""
+    return F.translate(F.substring_index(format_utc_trimmed(ts), ":", 1), " ", "-")
 
 
 def epoch_ms(ts: Column) -> Column:

@@ -21,7 +21,7 @@ from parcelflow.sinks.topics import message_columns
 from parcelflow.sources.archive import partition_filter, partition_glob
 from parcelflow.plans.archive_jobs import CHOSEN_HOURS
 from parcelflow.plans.replay_jobs import DISPATCH_HOUR, TRACKING_DAY
-from parcelflow.sources.topic import ARRIVAL, landed_once_stream, topic_records
+from parcelflow.sources.topic import ARRIVAL, landed_once, topic_records
 from parcelflow.sources.waybills import POSITION, waybill_records
 from parcelflow.streaming.replay import replay
 from parcelflow.streaming.running import running_in_state
@@ -71,7 +71,7 @@ def signed_product_running_stream(
 def topic_product_counts_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per topic message, the running count of its product type (one counter per
     product type in the state store)."""
-    recs = topic_records(landed_once_stream(messages), ["product_type_name"])
+    recs = topic_records(landed_once(messages), ["product_type_name"])
     out_df = running_in_state(recs, "product_type_name", ARRIVAL, ["partition", "offset", "product_type_name"],
                               None, "running_count")
     return _file_sink(out_df, out, checkpoint, trigger)
@@ -79,7 +79,7 @@ def topic_product_counts_stream(messages: DataFrame, out: str, checkpoint: str,
 
 def topic_goods_weight_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per topic message, the running weight total of its goods name."""
-    recs = topic_records(landed_once_stream(messages), ["goods_name", "calc_weight"])
+    recs = topic_records(landed_once(messages), ["goods_name", "calc_weight"])
     out_df = running_in_state(recs, "goods_name", ARRIVAL, ["partition", "offset", "goods_name"], "calc_weight",
                               "running_weight")
     return _file_sink(out_df, out, checkpoint, trigger)
@@ -117,7 +117,7 @@ def event_windows_stream(messages: DataFrame, out: str, checkpoint: str, trigger
 
 def live_arrival_stream(messages: DataFrame, out: str, checkpoint: str, interval: str = "1 second"):
     """5 s wall-clock arrival windows (offset 2 s) per product type, closed on time."""
-    recs = topic_records(landed_once_stream(messages), ["product_type_name"])
+    recs = topic_records(landed_once(messages), ["product_type_name"])
     return _file_sink(live_arrival_windows(recs), out, checkpoint, {"processingTime": interval})
 
 

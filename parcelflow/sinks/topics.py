@@ -59,9 +59,13 @@ class LandedTopic:
         headers = F.col("headers") if "headers" in cols else F.lit(None).cast(
             "array<struct<key:string,value:binary>>"
         )
+        if "ordinal" in cols:
+            partition, offset = F.lit(0), F.col("ordinal")
+        else:  # each task appends to a partition of its own; a retried batch replaces its rows
+            partition = F.spark_partition_id()
+            offset = F.lit(batch_id).cast("long") * (1 << 33) + F.monotonically_increasing_id() % (1 << 33)
         rows = messages.select(
-            "key", "value", F.lit(self.topic).alias("topic"), F.lit(0).alias("partition"),
-            (F.col("ordinal") if "ordinal" in cols else F.lit(None).cast("long")).alias("offset"),
+            "key", "value", F.lit(self.topic).alias("topic"), partition.alias("partition"), offset.alias("offset"),
             headers.alias("headers"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
         )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.codec import decode_record, message_reason, parse_object, utf8_text
 from parcelflow.schema import CORE_COLUMNS
-from parcelflow.workspace import spread_small_input
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -48,14 +47,31 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str, **extra: str
 
 
 def landed_once(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``."""
+    """One row per ``(topic, partition, offset)``.  On a stream, the state store remembers
+    the id of every message."""
     return messages.dropDuplicates(MESSAGE_ID)
 
 
-def landed_once_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """``landed_once`` for a stream: message ids are remembered in the state store
-    until the arrival watermark passes them by ``delay``."""
-    return messages.withWatermark("timestamp", delay).dropDuplicates([*MESSAGE_ID, "timestamp"])
+def drop_redeliveries_stream(messages: DataFrame) -> DataFrame:
+    """A stream of messages without those landed twice or sent again with the trace header
+    of an earlier one.
+
+    The state store remembers every message: a partition may lag behind the others by any
+    time, so no id can be forgotten without risking a loss or a repeat."""
+    position = F.concat_ws("/", *MESSAGE_ID).cast("binary")
+    once = landed_once(messages).withColumn("__once", F.coalesce(trace_id(), position))
+    return once.dropDuplicates(["__once"]).drop("__once")
+
+
+def usable_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLUMNS) -> DataFrame:
+    """``topic_records`` of a batch, one per ``(topic, partition, offset)``.
+
+    Messages are decoded first, so that only the chosen fields are shuffled to find
+    those landed twice."""
+    parsed = messages.withColumn("__obj", parse_object(utf8_text(F.col("value"))))
+    usable = F.col("__obj").isNotNull().alias("__usable")
+    records = parsed.select(*MESSAGE_ID, "timestamp", usable, *decode_record("__obj", columns))
+    return landed_once(records).where("__usable").drop("__usable")
 
 
 def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLUMNS, strict: bool = False) -> DataFrame:
@@ -63,7 +79,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
     ``offset``, ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail
     the job when ``strict``."""
     obj = parse_object(utf8_text(F.col("value")))
-    src = spread_small_input(messages).withColumn("__obj", obj)
+    src = messages.withColumn("__obj", obj)
     if strict:
         check = F.when(
             F.col("__obj").isNull(),
@@ -79,8 +95,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
 def topic_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be decoded, with ``reason`` (``null_value`` or
     ``not_json``)."""
-    src = spread_small_input(messages)
-    return src.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
+    return messages.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
 
 
 def trace_id(headers: str = "headers", key: str = TRACE_HEADER):

@@ -5,9 +5,9 @@ element order.  Records keep the archive position of their message
 (``dt``, ``hour``, ``file_name``, ``row_index``) and the 0-based
 ``element_index``; ``ordinal`` ranks them from 1 in that order.
 
-Unusable envelopes either fail the job (``mode="strict"``, the default, raised
-inside the JVM on the first bad row) or are dropped (``mode="skip"``); the
-quarantine view lists them with a reason.
+Unusable envelopes are dropped (``mode="skip"``, the default) or fail the job
+(``mode="strict"``, raised inside the JVM on the first bad row); the quarantine
+view lists them with a reason.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import decode_record, envelope_reason, usable_elements
+from parcelflow.functions.codec import data_array, decode_record, envelope_reason, parse_object, usable_elements
 from parcelflow.operators.ordered import COUNT, Running, running_aggregates
 from parcelflow.schema import ARCHIVE_CHUNK, CORE_COLUMNS
-from parcelflow.workspace import spread_small_input
 
 POSITION = ["dt", "hour", "file_name", "row_index", "element_index"]
 ELEMENT_ORDER = ["row_index", "element_index"]
@@ -46,10 +45,12 @@ def _guard(df: DataFrame, mode: str) -> DataFrame:
 def envelope_elements(archive: DataFrame, mode: str = SKIP, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each usable envelope: archive position,
     ``element_index`` and the element as VARIANT (``element``)."""
-    src = _guard(spread_small_input(archive), mode)
+    # A projection of its own, so that each body is parsed once.
+    parsed = data_array(parse_object(F.col("message_body"))).alias("__data")
+    src = _guard(archive, mode).select("dt", "hour", "file_name", "row_index", *keep, parsed)
     return src.select(
         "dt", "hour", "file_name", "row_index", *keep,
-        F.posexplode(usable_elements(F.col("message_body"))).alias("element_index", "element"),
+        F.posexplode(usable_elements(F.col("__data"))).alias("element_index", "element"),
     ).withColumn("element_index", F.col("element_index").cast("int"))
 
 
@@ -69,13 +70,6 @@ def with_record_ordinal(records: DataFrame, extra: Sequence[Running] = (), name:
     )
 
 
-def ordered_records(
-    archive: DataFrame, columns: Iterable[str] | None = CORE_COLUMNS, mode: str = SKIP, keep: Sequence[str] = ()
-) -> DataFrame:
-    """``waybill_records`` with ``ordinal``."""
-    return with_record_ordinal(waybill_records(archive, columns, mode, keep))
-
-
 def envelope_quarantine(archive: DataFrame) -> DataFrame:
     """Archive rows whose envelope is unusable, with ``reason`` and the body."""
     return (

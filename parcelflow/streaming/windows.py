@@ -31,14 +31,15 @@ def event_window_stream(
     """Counts per key in offset event-time windows, for append mode.
 
     Event time is ``send_time``, else the arrival ``timestamp``.  A message landed
-    twice (same partition and offset) counts once; its id is remembered under the
-    same watermark.  Output: ``window_start``, ``window_end``, key, ``n``, the
+    twice (same partition and offset) counts once: rows are grouped by message before
+    they are counted, in the same windows, so a row is late only if its window is closed.  Output: ``window_start``, ``window_end``, key, ``n``, the
     bounds as UTC text and the firing time."""
     e = records.withColumn("event_time", event_time(F.col("send_time"), F.col("timestamp")))
     counted = (
         e.withWatermark("event_time", delay)
-        .dropDuplicates(["partition", "offset", "event_time"])
-        .groupBy(window_column("event_time", size_ms, offset_ms).alias("w"), key)
+        .groupBy(window_column("event_time", size_ms, offset_ms).alias("w"), key, "partition", "offset")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("w", key)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return counted.select(

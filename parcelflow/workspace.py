@@ -75,22 +75,3 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(zpath)
     _SHIPPED.add(app)
 
-
-SMALL_INPUT_SPLITS = 8
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small batch input over more tasks before parsing it.
-
-    Parsing JSON is the costly step of every job; a table stored in one small
-    file would otherwise be parsed by a single task.  Only inputs of fewer than
-    ``SMALL_INPUT_SPLITS`` splits (at most a few hundred MB at the default split
-    size) are spread, to at most 16 tasks per split; larger inputs already come
-    in many splits and pass through untouched, as do streaming inputs."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n >= SMALL_INPUT_SPLITS or n >= cores:
-        return df
-    return df.repartition(min(cores, max(n, 1) * 16))

@@ -94,10 +94,7 @@ def decode(obj: dict) -> dict:
     for col, (wire, kind) in CORE.items():
         conv = {"str": _as_str, "ts": _as_ts, "long": lambda v: _as_int(v, 64), "int": lambda v: _as_int(v, 32),
                 "dec": _as_dec}[kind]
-        val = conv(obj.get(wire))
-        if val is None and col != wire:
-            val = conv(obj.get(col))
-        out[col] = val
+        out[col] = conv(obj[wire] if wire in obj else obj.get(col))
     return out
 
 
