@@ -31,7 +31,7 @@ def format_utc(ts: Column) -> Column:
     return F.substring_index(format_utc_trimmed(ts), ".", 1)
 
 
-def utc_hour(ts: Column) -> Column:
+def utc_hour_text(ts: Column) -> Column:
     """UTC day and hour of an instant, as text ``yyyy-MM-dd-HH``."""
     return F.translate(F.substring_index(format_utc_trimmed(ts), ":", 1), " ", "-")
 
@@ -55,10 +55,9 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def tumbling_window(ts: Column, size_ms: int, offset_ms: int) -> tuple[Column, Column]:
-    """``(start, end)`` TIMESTAMPs of the offset tumbling window holding instant ``ts``."""
-    start = tumbling_start_ms(epoch_ms(ts), size_ms, offset_ms)
-    return F.timestamp_millis(start), F.timestamp_millis(start + F.lit(size_ms))
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
 def event_time(send_time: Column, fallback: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codec import encode_record
-from parcelflow.functions.timefmt import event_time, utc_hour
+from parcelflow.functions.timefmt import event_time, utc_day, utc_hour
 from parcelflow.operators.ordered import (
     CHUNKS,
     COARSE,
@@ -28,6 +28,7 @@ from parcelflow.schema import CORE_COLUMNS, WAYBILL_FIELDS
 from parcelflow.sinks.console import pair_line
 from parcelflow.sources.archive import read_archive, select_partitions
 from parcelflow.sources.waybills import (
+    POSITION,
     SKIP,
     envelope_quarantine as _envelope_quarantine,
     explode_envelope as _explode_envelope,
@@ -216,6 +217,31 @@ def waybill_latest_image(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("last_ordinal", "n_images", "waybill_no", *[F.col(f"__img.{c}").alias(c) for c in rest])
 
 
+def site_sign_deadline_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Waybills per UTC day of their signing deadline and signing site, by how they
+    kept it: signed ``on_time``, signed ``late``, signed without a time
+    (``undated``) or ``unsigned``; ``due`` is their sum.
+
+    Each waybill counts once, as its latest image has it, and not at all when that
+    image has no deadline.  Null and empty site codes are one group, shown as null."""
+    fields = ["sign_type", "sign_time", "last_sign_time", "sign_site_code"]
+    recs = waybill_records(waybill_archive(spark, tables), ["waybill_no", *fields])
+    latest = F.max_by(F.struct(*fields), F.struct(*POSITION))
+    images = recs.where(F.col("waybill_no").isNotNull()).groupBy("waybill_no").agg(latest.alias("image"))
+    due = images.select("image.*").where(F.col("last_sign_time").isNotNull())
+    signed, in_time = _signed(due), F.col("sign_time") <= F.col("last_sign_time")
+    return due.groupBy(
+        utc_day(F.col("last_sign_time")).alias("due_day"),
+        F.nullif(F.col("sign_site_code"), F.lit("")).alias("sign_site_code"),
+    ).agg(
+        F.count(F.lit(1)).alias("due"),
+        F.count_if(signed & in_time).alias("on_time"),
+        F.count_if(signed & ~in_time).alias("late"),
+        F.count_if(signed & F.col("sign_time").isNull()).alias("undated"),
+        F.count_if(~signed).alias("unsigned"),
+    )
+
+
 def approx_distinct_waybills(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct waybill numbers per product type and event hour (event
     time = send time, else the archive row's source time), with HyperLogLog++."""

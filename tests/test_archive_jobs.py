@@ -161,6 +161,29 @@ def test_waybill_latest_image(spark, tables, records):
     assert same_bag(rows_of(A.waybill_latest_image(spark, tables), cols), exp)
 
 
+def test_site_sign_deadline_report(spark, tables, archive_rows, records):
+    images = {}
+    elements = (e for r in sorted(archive_rows, key=lambda r: (r["dt"], r["hour"], r["file_name"], r["row_index"]))
+                if brute.envelope_reason(r["message_body"]) is None
+                for e in brute.parse_object(r["message_body"])["data"])
+    for element, r in zip(elements, records, strict=True):
+        due = brute._as_ts(element.get("lastSignTime", element.get("last_sign_time")))
+        site = element.get("signSiteCode", element.get("sign_site_code"))
+        images[r["waybill_no"]] = (due, site, r["sign_time"], r["sign_type"])
+    images.pop(None, None)
+    groups = {}
+    for due, site, signed_at, sign_type in images.values():
+        if due is None:
+            continue
+        fate = ("unsigned" if sign_type in (None, 10) else "undated" if signed_at is None
+                else "on_time" if signed_at <= due else "late")
+        groups.setdefault((due.date(), site or None), Counter()).update(["due", fate])
+    counts = ["due", "on_time", "late", "undated", "unsigned"]
+    exp = [(*k, *[c[n] for n in counts]) for k, c in groups.items()]
+    got = rows_of(A.site_sign_deadline_report(spark, tables), ["due_day", "sign_site_code", *counts])
+    assert got and same_bag(got, exp)
+
+
 def test_approx_distinct_waybills_within_bounds(spark, tables, records):
     import datetime as dt
 
