@@ -30,8 +30,8 @@ from parcelflow.llm.words import map_texts
 from parcelflow.workspace import materialize
 
 END_OF_DOCUMENT = 1
-#: Pieces whose ranks one task counts.
-RANK_ROWS = 1_000_000
+#: Tokens of the equally long pieces that are ranked together, about 64 MB of ids.
+RANK_TOKENS = 1 << 24
 _CACHED_WORDS = 600_000
 
 
@@ -159,16 +159,18 @@ def packing_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with the sequence_id of each and its offset there.
 
-    ``pieces`` has doc_id, piece, a length from 1 to ``capacity`` and any other columns; it is read three
+    ``pieces`` has doc_id, piece, a length from 1 to ``capacity`` and any other columns; it is read several
     times.  Offsets of a sequence's pieces leave no gap between them.
     """
-    n_parts = F.lit(-(-pieces.count() // RANK_ROWS) or 1)
-    parted = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), n_parts))
+    # At most ``capacity`` rows.  Long pieces are split into more parts, as their ids travel with them.
+    sizes = pieces.groupBy("length").agg(F.count("*").alias("_n"))
+    n_parts = F.floor(F.col("_n") * F.col("length") / RANK_TOKENS) + 1
+    parted = pieces.join(F.broadcast(sizes), "length").withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), n_parts))
     counts = parted.groupBy("length", "_part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
     by_size = np.zeros(capacity + 1, np.int64)
-    for size, n in counts.groupBy("length").agg(F.sum("n")).collect():
+    for size, n in sizes.collect():
         by_size[size] = n
     plan = pieces.sparkSession.sparkContext.broadcast(packing_plan(by_size, capacity))
 

@@ -48,7 +48,7 @@ def test_words_have_the_ids_of_whole_texts(tokenizer):
 
 
 def test_small_sequences(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "RANK_ROWS", 50)
+    monkeypatch.setattr(packing, "RANK_TOKENS", 500)
     rng = random.Random(8)
     rows = [(i, " ".join(["word"] * rng.randrange(90))) for i in range(400)]
     rows += [(None, None), (None, ""), (3, rows[3][1]), (3, rows[3][1]), (7, "long " * 20_000)]
