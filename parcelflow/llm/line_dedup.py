@@ -77,8 +77,10 @@ def references(docs: DataFrame) -> DataFrame:
     return found.select(F.explode("lines").alias("line"), "doc")
 
 
-def _counted(refs: DataFrame) -> DataFrame:
-    return refs.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc").alias("first_doc"))
+def _later(refs: DataFrame, among: DataFrame) -> DataFrame:
+    """The references of ``refs`` to lines that an earlier document of ``among`` holds."""
+    held = among.groupBy("line").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    return refs.join(held.where("first_doc < last_doc"), "line").where("doc > first_doc").select("line", "doc")
 
 
 @dataclass
@@ -144,13 +146,9 @@ class LineIndex:
         return LineIndex(refs, filters, self.n_shards)
 
     def repeats(self, refs: DataFrame) -> DataFrame:
-        """(doc, lines): the lines of each document of ``refs`` that an earlier document holds."""
-        if refs is self.references:
-            first = _counted(refs).where("n_docs > 1")
-        else:
-            known = self.probably_known(refs.select("line").distinct())
-            first = _counted(self.references.join(known, "line", "left_semi"))
-        return refs.join(first, "line").where("doc > first_doc").groupBy("doc").agg(F.collect_list("line").alias("lines"))
+        """The references of ``refs`` to lines that an earlier document of the index or of ``refs`` holds."""
+        known = self.probably_known(refs.select("line").distinct())
+        return _later(refs, self.references.join(known, "line", "left_semi").union(refs.select("line", "doc")))
 
 
 def _by_shard(lines: DataFrame, n: int) -> GroupedData:
@@ -177,7 +175,8 @@ def _filter_rows(shard: int, kept: CuckooFilter | None) -> pa.Table:
 def _cleaned(docs: DataFrame, index: LineIndex | None, keep: list[str]) -> DataFrame:
     """The ``keep`` columns, and _kept (text), _n_lines and _n_dropped of each row."""
     refs = materialize(references(docs).distinct(), "line-references")
-    repeats = (index or LineIndex.of(refs)).repeats(refs).toDF("_doc", "_lines").hint("shuffle_hash")
+    found = (index or LineIndex.of(refs)).repeats(refs)
+    repeats = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("line").alias("_lines")).hint("shuffle_hash")
 
     def compute(texts: list[bytes | None], repeated: list[list[int] | None]) -> dict:
         lines = Lines(texts)
@@ -199,8 +198,8 @@ def _cleaned(docs: DataFrame, index: LineIndex | None, keep: list[str]) -> DataF
 def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
     """``docs`` without the lines that a document with a smaller doc_id holds.
 
-    Returns the columns of ``docs``, with the remaining lines joined by newlines as text.  Without an
-    ``index``, one is made of ``docs``.  A null or empty text stays as it is.  Rows with the same doc_id are
+    Returns the columns of ``docs``, with the remaining lines joined by newlines as text.  With an
+    ``index``, its documents count too, whether or not ``docs`` have been added to it.  A null or empty text stays as it is.  Rows with the same doc_id are
     one document; rows without a doc_id are one last document.
     """
     cleaned = _cleaned(docs, index, [c for c in docs.columns if c != "text"])

@@ -82,6 +82,15 @@ def test_documents_come_and_go(spark, monkeypatch):
     assert {r.text for r in drop_repeated_lines(later, small).collect()} == {"new words here", LINE}
 
 
+def test_batch_that_is_not_in_the_index(spark):
+    docs = spark.createDataFrame([(3, f"{LINE}\nown words here")], "doc_id long, text string")
+    batch = spark.createDataFrame([(5, f"{LINE}\nnew to the index"), (4, "new to the index"), (1, LINE)], docs.schema)
+    index = LineIndex.of(references(docs))
+    expected = {(5, ""), (4, "new to the index"), (1, LINE)}
+    assert {tuple(r) for r in drop_repeated_lines(batch, index).collect()} == expected
+    assert {tuple(r) for r in drop_repeated_lines(batch, index.add(batch)).collect()} == expected
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(3)
     keys = np.unique(rng.integers(-(2**63), 2**63 - 1, 50_000))
