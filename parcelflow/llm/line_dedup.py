@@ -13,6 +13,9 @@ documents withdrawn later:
   batch are new, so that only the others are looked up in the exact table.  Withdrawing the last
   document of a line removes it from its filter.
 
+A corpus without an index is taken as two batches.  The documents with smaller ids are compared with each
+other and indexed; then the others are compared with each other and, through the index, with them.
+
 Lines are known by a 64-bit hash.  A line in very many documents is aggregated before it is
 shuffled, and joined with adaptive skew handling.
 """
@@ -151,6 +154,13 @@ class LineIndex:
         return _later(refs, self.references.join(known, "line", "left_semi").union(refs.select("line", "doc")))
 
 
+def _repeats(refs: DataFrame) -> DataFrame:
+    """The references of ``refs`` to lines that an earlier document holds."""
+    middle = F.lit(refs.agg(F.percentile_approx("doc", 0.5)).first()[0])
+    early, late = refs.where(F.col("doc") <= middle), refs.where(F.col("doc") > middle)
+    return _later(early, early).union(LineIndex.of(early).repeats(late))
+
+
 def _by_shard(lines: DataFrame, n: int) -> GroupedData:
     return lines.select("line", F.pmod("line", F.lit(n)).cast("int").alias("shard")).groupBy("shard")
 
@@ -175,7 +185,7 @@ def _filter_rows(shard: int, kept: CuckooFilter | None) -> pa.Table:
 def _cleaned(docs: DataFrame, index: LineIndex | None, keep: list[str]) -> DataFrame:
     """The ``keep`` columns, and _kept (text), _n_lines and _n_dropped of each row."""
     refs = materialize(references(docs).distinct(), "line-references")
-    found = (index or LineIndex.of(refs)).repeats(refs)
+    found = index.repeats(refs) if index else _repeats(refs)
     repeats = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("line").alias("_lines")).hint("shuffle_hash")
 
     def compute(texts: list[bytes | None], repeated: list[list[int] | None]) -> dict:

@@ -91,6 +91,21 @@ def test_batch_that_is_not_in_the_index(spark):
     assert {tuple(r) for r in drop_repeated_lines(batch, index.add(batch)).collect()} == expected
 
 
+def test_filters_screen_a_corpus_without_index(spark, monkeypatch):
+    screened, screen = [], LineIndex.probably_known
+
+    def recorded(index, lines):
+        known = screen(index, lines)
+        screened.append((lines.count(), known.count()))
+        return known
+
+    monkeypatch.setattr(LineIndex, "probably_known", recorded)
+    docs = spark.createDataFrame([(i, f"{LINE}\nwords of document {i}") for i in range(100)], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()][1:] == [f"words of document {i}" for i in range(1, 100)]
+    [(asked, known)] = screened
+    assert asked > 40 and known < 5
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(3)
     keys = np.unique(rng.integers(-(2**63), 2**63 - 1, 50_000))
