@@ -6,7 +6,8 @@ fair mixture of the corpus.
 1. Keys are sampled with a probability in proportion to the records' sizes.  Quantiles of the sample
    cut the order into ranges of about equal bytes, of which there are many for each shard.
 2. Every record is sent to its range.  A range that holds far more than its share, because very many
-   records have one text, is subdivided by a hash of the records.
+   records have one text, is subdivided: by a hash of the text, and by a hash of the record for texts
+   with too many records to stay together.
 3. Within its range, each record learns how many bytes come before it.  With the sizes of the earlier
    ranges that is its place among all bytes, which decides its shard.
 
@@ -68,8 +69,13 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     even = max(total // n_ranges, 1)
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     pieces = sizes.select("range", F.greatest(F.lit(1), F.round(F.col("bytes") / (2 * even))).cast("int").alias("pieces"))
-    part = F.pmod(F.xxhash64("row"), F.col("pieces")).cast("int")
-    ranged = ranged.join(F.broadcast(pieces), "range").withColumn("part", part).drop("pieces")
+    ranged = ranged.join(F.broadcast(pieces), "range")
+    # At most n_shards / GROUP_SHARE texts are that large.
+    groups = ranged.where("pieces > 1").groupBy("key").agg(F.sum("size").alias("bytes"))
+    large = groups.where(F.col("bytes") > GROUP_SHARE * total / n_shards).select("key", F.lit(True).alias("large"))
+    dealt = F.xxhash64(F.when(F.col("large"), F.col("row")).otherwise(F.col("key")))
+    ranged = ranged.join(F.broadcast(large), "key", "left").withColumn("part", F.pmod(dealt, F.col("pieces")).cast("int"))
+    ranged = ranged.drop("pieces", "large")
 
     totals = ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,17 @@ def test_hot_text_and_odd_rows(spark):
     assert assign_shards(docs.limit(0), 7).count() == 0
 
 
+def test_small_groups_stay_together_beside_a_hot_text(spark):
+    rows = [(i, f"text {i % 2000}") for i in range(6000)] + [(i, "the same text") for i in range(6000)]
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
+    check(rows, placed, 7)
+    shards = defaultdict(set)
+    for r in placed:
+        shards[r.text_crc32].add(r.shard)
+    assert len(shards.pop(zlib.crc32(b"the same text"))) > 1
+    assert [own for own in shards.values() if len(own) > 1] == []
+
+
 def test_report_over_tables(spark, tables):
     rows = [tuple(r) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()]
     check(rows, shard_report(spark, tables).collect(), 40)
