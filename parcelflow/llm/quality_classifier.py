@@ -171,7 +171,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     out, about ``max_labelled`` are learnt at most, chosen by a hash of their id.  Null and empty texts are scored too.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
-    compute = lambda texts: {"vector": list(pooled(texts, vectors.value))}
+    compute = lambda texts: {"vector": list(pooled(texts, vectors.value))}
     rows = materialize(map_texts(docs, compute, "vector array<float>"), "text-vectors")
     known = labels.where("quality is not null").select("doc_id", "quality").join(rows, "doc_id").where(~held_out())
     share = min(1.0, max_labelled / max(known.count(), 1))

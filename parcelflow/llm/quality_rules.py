@@ -57,7 +57,7 @@ def statistics(texts: list[bytes | None]) -> dict[str, np.ndarray]:
     words = Words(texts, SPACED)
     buf, place, owner = words.buf, words.place, words.owner()
     n_words = np.diff(words.first)
-    count = lambda table: per_text(table[buf], place)
+    count = lambda table: per_text(table[buf], place)
     white = SPACED == 0
     word_chars = count(_CHAR_STARTS & ~white)
 

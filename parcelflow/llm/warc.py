@@ -216,7 +216,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archives the pages in the shared folder, and lists the records as read back from there."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     found = read_archives(write_archives(pages, new_path(spark, "web-archive")), payloads=False)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return found.select(
         number("record_id").alias("page_id"),
         "payload_bytes",

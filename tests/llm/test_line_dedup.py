@@ -69,7 +69,7 @@ def test_documents_come_and_go(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
     docs = spark.createDataFrame([r for r in ROWS if r[0] != 9], "doc_id long, text string")
     more = spark.createDataFrame([r for r in ROWS if r[0] == 9], docs.schema)
-    pairs = lambda index: {tuple(r) for r in index.references.collect()}
+    pairs = lambda index: {tuple(r) for r in index.references.collect()}
     small = LineIndex.of(references(docs))
     full = small.add(more).add(more)
     assert pairs(full) == pairs(LineIndex.of(references(docs.union(more)))) and full.references.count() == len(pairs(full))
