@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,14 +37,20 @@ _CACHED_WORDS = 600_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins characters across white space.
+    """Token ids of texts for a tokenizer that never joins characters across white space; others are refused.
 
     Each word is tokenized once and its ids are kept, which is many times faster than tokenizing whole
-    texts, with the same ids.  Most words are first cut into letters, digits and marks, which are kept too.
+    texts, with the same ids.  If the tokenizer folds capitals and parts letters, single digits and marks,
+    most words are first cut like that, and the parts are kept too.
     """
 
     def __init__(self, rules: str):
         self.tokenizer = Tokenizer.from_str(rules)
+        encode = self.tokenizer.encode
+        if encode("A b\n1", add_special_tokens=False).ids != [i for w in "Ab1" for i in encode(w, add_special_tokens=False).ids]:
+            raise ValueError("the tokenizer must split texts at white space")
+        self.cuts_words = self._pieces("Ab,.12(C") == ["ab", ",.", "1", "2", "(", "c"]
+        self.apart: dict[tuple[str, str], bool] = {}
         self.tokenize = self.tokenizer.model.tokenize
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
@@ -52,6 +59,19 @@ class WordTokenizer:
     _RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
     _MARKS = re.compile(r"([!-/:-@\[-`{-~]+)")
 
+    def _pieces(self, text: str) -> list[str]:
+        """The parts of ``text`` that the tokenizer treats on their own."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
+    def _apart(self, a: str, b: str) -> bool:
+        """Whether the tokenizer always cuts between two characters."""
+        known = self.apart.get((a, b))
+        if known is None:
+            known = self.apart[a, b] = self._pieces(a + b) == self._pieces(a) + self._pieces(b)
+        return known
+
     def _run(self, run: str) -> bytes:
         """Ids of a part that the tokenizer treats on its own."""
         ids = self.runs.get(run)
@@ -67,12 +87,16 @@ class WordTokenizer:
 
     def _parts(self, text: str) -> list[str] | None:
         """The word cut where the tokenizer cuts it for certain; None if that is hard to tell."""
-        if "'" in text or "<|" in text:
+        if not self.cuts_words or "'" in text or "<|" in text:
             return None
         if text.isascii():
             return self._RUNS.findall(text.lower()) if text.isprintable() else None
         cut = [part for part in self._MARKS.split(text) if part]
-        if not all(part.isprintable() if part.isascii() else part[0].isalpha() and part[-1].isalpha() for part in cut):
+        if not all(part.isprintable() or not part.isascii() for part in cut):
+            return None
+        # The tokenizer may take a letter apart and join its mark to what follows.
+        last = [unicodedata.normalize("NFC", part)[-1] for part in cut[:-1]]
+        if not all(self._apart(a, part[0]) for a, part in zip(last, cut[1:], strict=True)):
             return None
         return [p for part in cut for p in (self._RUNS.findall(part.lower()) if part.isascii() else (part,))]
 

@@ -1,5 +1,6 @@
 """Packing: token ids as the tokenizer gives them, full sequences, and few of them."""
 
+import json
 import math
 import random
 import zlib
@@ -47,6 +48,26 @@ def test_words_have_the_ids_of_whole_texts(tokenizer):
         assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_that_fall_apart(tokenizer):
+    """Letters that normalising parts from their marks, which then join the punctuation behind them."""
+    words, rng = WordTokenizer(tokenizer.to_str()), random.Random(9)
+    texts = ["पे\u095c,", "\ufb2a.", "(\u0130)", "x\u0958-\u0958!", "e\u0301,", "\u212b;\u0344"]
+    letters = [chr(c) for c in range(0x80, 0x11000) if not 0xD800 <= c < 0xE000]
+    texts += ["".join(rng.choice([rng.choice(letters), rng.choice("aZ9,.(-\u0301")]) for _ in range(6)) for _ in range(40_000)]
+    for text in texts:
+        assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_other_tokenizers(tokenizer):
+    rules = json.loads(tokenizer.to_str())
+    rules["normalizer"]["normalizers"].pop()  # keeps capitals
+    own = Tokenizer.from_str(json.dumps(rules))
+    text = "Two WORDS, 12 İ's"
+    assert np.frombuffer(WordTokenizer(own.to_str()).ids(text.encode()), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+    with pytest.raises(ValueError):
+        WordTokenizer(Tokenizer.from_file(default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")).to_str())
+
+
 def test_small_sequences(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "RANK_TOKENS", 500)
     rng = random.Random(8)
