@@ -47,7 +47,7 @@ def fit(
     """Trees for the log-odds of ``y`` (0 or 1).
 
     ``monotonic`` maps a feature's place to +1 (score may only rise with it) or -1.  Thresholds
-    are quantiles of the given rows.  With a single class, or no rows, the score is constant.
+    are quantiles of the given rows.  With a single class the score is constant, and with no rows it is nearly 1.
     """
     share = (y.sum() + 1) / (len(y) + 2) if len(y) else 1 - 1e-9
     base = float(np.log(share / (1 - share)))

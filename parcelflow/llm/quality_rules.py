@@ -109,20 +109,22 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return map_texts(docs, compute, schema)
 
 
-def learn_rules(measured: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Trees:
-    """Trees for ``labels.quality`` from documents that pass the fixed limits.
+def labelled(labels: DataFrame, max_labelled: int) -> DataFrame:
+    """doc_id and quality of about ``max_labelled`` documents at most, chosen by a hash of their id."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    share = min(1.0, max_labelled / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
+
+
+def learn_rules(measured: DataFrame, known: DataFrame) -> Trees:
+    """Trees for the quality of ``known`` documents, from those that pass the fixed limits.
 
-    About ``max_labelled`` labelled documents are used at most, chosen by a hash of their id.
-    Rows without an id or a label teach nothing; without both labels every document passes.
+    A document that repeats teaches once.  Unless both labels occur, nothing can be learnt, and every document passes.
     """
-    known = (
-        labels.where("quality is not null")
-        .select("doc_id", "quality")
-        .join(measured.where("not base_failed").select("doc_id", "features"), "doc_id")
-    )
-    share = min(1.0, max_labelled / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
-    rows = chosen.select("quality", "features").collect()
+    features = measured.where("not base_failed").select("doc_id", "features").join(F.broadcast(known), "doc_id")
+    rows = sorted(features.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect())
+    if len({r.quality for r in rows}) < 2:
+        rows = []
     x = np.array([r.features for r in rows], float).reshape(len(rows), len(FEATURES))
     y = np.array([r.quality for r in rows], float)
     return fit(x, y, {i: sign for i, sign in enumerate(FEATURES.values()) if sign})
@@ -134,7 +136,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_0
     A null or empty text has no words and fails.  Repeated rows are judged alike.
     """
     measured = materialize(document_statistics(docs), "text-statistics")
-    trees = measured.sparkSession.sparkContext.broadcast(learn_rules(measured, labels, max_labelled))
+    trees = measured.sparkSession.sparkContext.broadcast(learn_rules(measured, labelled(labels, max_labelled)))
 
     @F.pandas_udf("double")
     def score(features):
@@ -152,8 +154,9 @@ def _series(values):
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
     """Rows of ``docs`` that the rules keep, with all their columns."""
-    measured = materialize(document_statistics(docs), "text-statistics")
-    trees = docs.sparkSession.sparkContext.broadcast(learn_rules(measured, labels, max_labelled))
+    known = labelled(labels, max_labelled)
+    measured = document_statistics(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi"))
+    trees = docs.sparkSession.sparkContext.broadcast(learn_rules(measured, known))
 
     def wanted(texts: list[bytes | None]) -> np.ndarray:
         found = statistics(texts)

@@ -48,6 +48,22 @@ def test_rules_over_tables(spark, tables):
     assert kept.count() == sum(r.kept for r in judged)
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_labels_of_one_kind_reject_nothing(spark, quality):
+    text = "each of these words stands here once , and there are enough of them"
+    docs = spark.createDataFrame([(i, f"{text} {i}") for i in range(50)] + [(99, "short")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, quality) for i in (1, 2, 3, 3, None)], "doc_id long, quality int")
+    assert drop_low_quality(docs, labels).count() == judge_documents(docs, labels).where("kept").count() == 50
+
+
+def test_rules_on_held_out_labels(spark, data_root):
+    folder = data_root / "sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    judged = judge_documents(docs, labels.where("doc_id % 3 <> 0"), 2000).where("doc_id % 3 = 0 and not base_failed")
+    right = judged.join(labels.where("quality is not null"), "doc_id").selectExpr("avg(if(kept = (quality = 1), 1, 0)) AS right").first()
+    assert right.right > 0.97
+
+
 def test_monotonic_features():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, 3))
