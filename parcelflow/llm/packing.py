@@ -21,6 +21,7 @@ import hashlib
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,17 @@ RANK_TOKENS = 1 << 24
 _CACHED_WORDS = 600_000
 
 
+class _Letters(dict):
+    """The characters that stand for each letter in the tokenizer's vocabulary, found as needed."""
+
+    def __init__(self, pieces: Callable[[str], list[str]]):
+        self.pieces = pieces
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(self.pieces(chr(code)))
+        return self[code]
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins characters across white space; others are refused.
 
@@ -51,6 +63,7 @@ class WordTokenizer:
             raise ValueError("the tokenizer must split texts at white space")
         self.cuts_words = self._pieces("Ab,.12(C") == ["ab", ",.", "1", "2", "(", "c"]
         self.apart: dict[tuple[str, str], bool] = {}
+        self.letters = _Letters(self._pieces)
         self.tokenize = self.tokenizer.model.tokenize
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
@@ -58,6 +71,8 @@ class WordTokenizer:
 
     _RUNS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
     _MARKS = re.compile(r"([!-/:-@\[-`{-~]+)")
+    #: Latin letters, each of which is normalised on its own.
+    _LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 
     def _pieces(self, text: str) -> list[str]:
         """The parts of ``text`` that the tokenizer treats on their own."""
@@ -80,6 +95,8 @@ class WordTokenizer:
                 self.runs.clear()
             if run.isascii():
                 found = [t.id for t in self.tokenize(run)]
+            elif self._LATIN.fullmatch(run):
+                found = [t.id for t in self.tokenize(run.translate(self.letters))]
             else:
                 found = self.tokenizer.encode(run, add_special_tokens=False).ids
             ids = self.runs[run] = b"".join([self.packed[i] for i in found])
@@ -92,12 +109,13 @@ class WordTokenizer:
         if text.isascii():
             return self._RUNS.findall(text.lower()) if text.isprintable() else None
         cut = [part for part in self._MARKS.split(text) if part]
-        if not all(part.isprintable() or not part.isascii() for part in cut):
+        if not text.isprintable() and not all(part.isprintable() or not part.isascii() for part in cut):
             return None
         # The tokenizer may take a letter apart and join its mark to what follows.
-        last = [unicodedata.normalize("NFC", part)[-1] for part in cut[:-1]]
-        if not all(self._apart(a, part[0]) for a, part in zip(last, cut[1:], strict=True)):
-            return None
+        for part, following in zip(cut, cut[1:]):
+            last = part[-1] if part[-1] < "\u0300" else unicodedata.normalize("NFC", part)[-1]
+            if not self._apart(last, following[0]):
+                return None
         return [p for part in cut for p in (self._RUNS.findall(part.lower()) if part.isascii() else (part,))]
 
     def _word(self, word: bytes) -> bytes:

@@ -54,6 +54,7 @@ def test_letters_that_fall_apart(tokenizer):
     texts = ["पे\u095c,", "\ufb2a.", "(\u0130)", "x\u0958-\u0958!", "e\u0301,", "\u212b;\u0344"]
     letters = [chr(c) for c in range(0x80, 0x11000) if not 0xD800 <= c < 0xE000]
     texts += ["".join(rng.choice([rng.choice(letters), rng.choice("aZ9,.(-\u0301")]) for _ in range(6)) for _ in range(40_000)]
+    texts += ["".join(rng.choices(letters[:0x200], k=4)) for _ in range(20_000)]
     for text in texts:
         assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
