@@ -1,15 +1,16 @@
 """JSON codec of waybill change envelopes and flat waybill records.
 
-Decoding runs entirely in the JVM on Spark's VARIANT type: a body is parsed once
-with ``try_parse_json`` and each field is pulled out by path, so no Python runs
-per row and decimals keep every digit.
+Decoding runs entirely in the JVM on Spark's VARIANT type: a body is parsed once and
+each field is pulled out by path, so no Python runs per row.  Numbers are quoted before
+they are parsed, which keeps every digit and the way they are written.
 
 Rules (lenient binding of a JSON object to the 61 waybill fields):
 
 * each column takes the member named by its camelCase wire name if there is one, else
   the member named by the column itself (snake_case), exact case; unknown members are ignored;
-* text keeps strings verbatim;
-* integers and decimals accept JSON numbers or numeric strings; decimals are exact;
+* text keeps strings verbatim and numbers as written;
+* integers and decimals accept JSON numbers or numeric strings; decimals are exact, and integers
+  drop a fraction;
 * timestamps accept epoch milliseconds (number or digits) or ``yyyy-MM-dd HH:mm:ss``
   read as UTC;
 * null, empty, unreadable or out-of-range values give null.
@@ -24,27 +25,39 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions.timefmt import MAX_EPOCH_MS, MIN_EPOCH_MS
 from parcelflow.schema import FIELD_BY_COLUMN, WAYBILL_FIELDS, Field
 
-_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# What stands before a number (strings, and anything else), the number, and what must follow it.
+# A malformed number ends the search, so that it stays as it is and the parser rejects it.
+_UP_TO_NUMBER = rf"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)({_NUMBER})(?=[ \t\r\n,}}\]])"""
+#: Marks a string that stands for a number, where numbers are written out again (escaped as in a pattern).
+_WAS_NUMBER = r"\\u0001"
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one JSON object, else null.
+def with_object(df: DataFrame, text: Column, name: str, marked: bool = False) -> DataFrame:
+    """Add ``name``: the VARIANT of ``text`` when it is one JSON object, else null.
+
+    Numbers become strings, which :func:`json_text` turns back if they are ``marked``.  The parser
+    ignores what follows the first value, so a hash of the text is put behind it and must be found there."""
+    mark = F.xxhash64(text)
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_WAS_NUMBER if marked else ""}$2"')
+    raw = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(","), mark.cast("string"), F.lit("]")))
+    found = F.try_variant_get("__raw", "$[1]", "bigint") == mark
+    found &= F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    # A projection of its own, so that each text is parsed once.
+    parsed = df.withColumn("__raw", raw)
+    return parsed.withColumn(name, F.when(found, F.try_variant_get("__raw", "$[0]", "variant"))).drop("__raw")
 
-    The parser ignores whatever follows the first value, so the text is parsed as the
-    only element of an array, which text after the object makes invalid or longer."""
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    only = F.transform(
-        parsed,
-        lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")),
-    )
-    return F.when(text.rlike(_OBJECT), F.get(only, F.lit(0)))
+
+def json_text(v: Column) -> Column:
+    """JSON of a VARIANT whose numbers are marked, with the numbers as they were written."""
+    return F.regexp_replace(F.to_json(v), f'"{_WAS_NUMBER}({_NUMBER})"', "$1")
 
 
 def data_array(envelope: Column) -> Column:
@@ -58,13 +71,12 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<`__probe`:variant>").isNotNull()
 
 
-def envelope_reason(body: Column) -> Column:
-    """Why an envelope body is unusable, or null when it is usable."""
-    env = parse_object(body)
-    arr = data_array(env)
+def envelope_reason(body: Column, envelope: Column) -> Column:
+    """Why an envelope is unusable, or null when it is usable; ``envelope`` is the object found in ``body``."""
+    arr = data_array(envelope)
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(env.isNull(), F.lit("bad_json"))
+        .when(envelope.isNull(), F.lit("bad_json"))
         .when(arr.isNull(), F.lit("no_data_array"))
         .when(F.exists(arr, lambda e: ~is_object(e)), F.lit("bad_element"))
     )
@@ -79,33 +91,25 @@ def usable_elements(arr: Column) -> Column:
 # driver-side plan building cheap, and the JVM evaluates the same functions.
 
 
-def _member_sql(v: str, name: str, dtype: str) -> str:
-    return f"try_variant_get({v}, '$.{name}', '{dtype}')"
-
-
-def _timestamp_sql(v: str, name: str) -> str:
-    ms = _member_sql(v, name, "bigint")
-    text = _member_sql(v, name, "string")
-    return (
-        f"CASE WHEN {ms} IS NOT NULL THEN "
-        f"(CASE WHEN {ms} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} THEN timestamp_millis({ms}) END) "
-        f"ELSE try_to_timestamp(concat({text}, 'Z'), 'yyyy-MM-dd HH:mm:ssX') END"
-    )
+def _text_sql(v: str, f: Field) -> str:
+    """The field's member as text."""
+    wire = f"try_variant_get({v}, '$.{f.wire}', 'string')"
+    if f.column == f.wire:
+        return wire
+    absent = f"try_variant_get({v}, '$.{f.wire}', 'variant') IS NULL"
+    return f"coalesce({wire}, CASE WHEN {absent} THEN try_variant_get({v}, '$.{f.column}', 'string') END)"
 
 
 def _field_sql(v: str, f: Field) -> str:
-    dt = f.dtype
-    names = [f.wire] if f.column == f.wire else [f.wire, f.column]
-    if isinstance(dt, T.TimestampType):
-        parts = [_timestamp_sql(v, n) for n in names]
-    else:
-        parts = [_member_sql(v, n, dt.simpleString()) for n in names]
-    if not isinstance(dt, T.StringType):  # the functions read true as 1
-        kinds = [f"schema_of_variant({_member_sql(v, n, 'variant')})" for n in names]
-        parts = [f"CASE WHEN {k} <> 'BOOLEAN' THEN {p} END" for k, p in zip(kinds, parts, strict=True)]
-    if len(parts) == 1:
-        return parts[0]
-    return f"CASE WHEN {_member_sql(v, f.wire, 'variant')} IS NOT NULL THEN {parts[0]} ELSE {parts[1]} END"
+    text = _text_sql(v, f)
+    whole = f"try_cast(try_cast({text} AS decimal(38,6)) AS bigint)"
+    if isinstance(f.dtype, T.TimestampType):
+        ms = f"nullif(greatest(least({whole}, {MAX_EPOCH_MS + 1}), {MIN_EPOCH_MS - 1}), {MAX_EPOCH_MS + 1})"
+        instant = f"timestamp_millis(nullif({ms}, {MIN_EPOCH_MS - 1}))"
+        return f"coalesce({instant}, try_to_timestamp(concat({text}, 'Z'), 'yyyy-MM-dd HH:mm:ssX'))"
+    if isinstance(f.dtype, (T.LongType, T.IntegerType)):
+        return f"try_cast({whole} AS {f.dtype.simpleString()})"
+    return f"try_cast({text} AS {f.dtype.simpleString()})"
 
 
 @functools.lru_cache(maxsize=1024)
@@ -143,6 +147,6 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def message_reason(value: Column) -> Column:
-    """Why a topic message value cannot be decoded, or null when it can."""
-    return F.when(value.isNull(), F.lit("null_value")).when(parse_object(utf8_text(value)).isNull(), F.lit("not_json"))
+def message_reason(value: Column, record: Column) -> Column:
+    """Why a topic message value cannot be decoded, or null when it can; ``record`` is the object found in it."""
+    return F.when(value.isNull(), F.lit("null_value")).when(record.isNull(), F.lit("not_json"))

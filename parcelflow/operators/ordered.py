@@ -51,6 +51,8 @@ class Running:
     ``value`` among strictly earlier rows, null when there is none).
     ``key`` names the grouping columns; a null key is one group.  Rows where
     ``where`` is false take part in nothing (their own result is meaningless).
+    ``start`` goes on from earlier data: a row per key, with its aggregate so far
+    in the column ``total``.
     """
 
     name: str
@@ -58,6 +60,7 @@ class Running:
     value: str | None = None
     key: tuple[str, ...] = field(default_factory=tuple)
     where: Column | None = None
+    start: DataFrame | None = None
 
 
 def _agg(how: str, c: Column) -> Column:
@@ -141,6 +144,9 @@ def running_aggregates(
         if peers:
             aggs.append(F.min(order[0]).alias("__first"))
         stats = measured.groupBy(*chunk, *key).agg(*aggs)
+        if spec.start is not None:  # without a chunk, and so before all others
+            start = spec.start.select(*key, F.col("total").alias("__tot"))
+            stats = stats.unionByName(start, allowMissingColumns=True)
         carry = exclusive_prefix(stats, spec.how, key, chunk, list(coarse), "__carry")
         marker_cols = [*chunk, *key, F.lit(0).alias("__mark"), F.col("__carry").alias(f"__m{i}")]
         if peers:

@@ -9,7 +9,7 @@ subscription, or a landed topic folder).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,15 @@ from parcelflow.sinks.topics import message_columns
 from parcelflow.sources.archive import partition_filter, partition_glob
 from parcelflow.plans.archive_jobs import CHOSEN_HOURS
 from parcelflow.plans.replay_jobs import DISPATCH_HOUR, TRACKING_DAY
-from parcelflow.sources.topic import ARRIVAL, landed_once, topic_records
+from parcelflow.sources.topic import landed_once, topic_records
 from parcelflow.sources.waybills import POSITION, waybill_records
 from parcelflow.streaming.replay import replay
-from parcelflow.streaming.running import running_in_state
+from parcelflow.streaming.running import ARCHIVE_ORDER, ARRIVAL_ORDER, running_stream
+from parcelflow.streaming.seen import SeenOffsets
 from parcelflow.streaming.sources import archive_stream
 from parcelflow.streaming.windows import event_window_stream, live_arrival_windows
 
 
-
 def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
     return (
         df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -37,21 +37,21 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, m
     )
 
 
-def _chosen_records(spark: SparkSession, archive_root: str, hours: Mapping, columns, max_files: int) -> DataFrame:
-    s = archive_stream(spark, archive_root, glob=partition_glob(hours), max_files=max_files)
-    s = s.where(partition_filter(hours))
-    return waybill_records(s, columns)
+def _chosen_files(spark: SparkSession, archive_root: str, hours: Mapping, max_files: int) -> DataFrame:
+    stream = archive_stream(spark, archive_root, glob=partition_glob(hours), max_files=max_files)
+    return stream.where(partition_filter(hours))
 
 
 def goods_running_stream(
     spark: SparkSession, archive_root: str, out: str, checkpoint: str, hours: Mapping = CHOSEN_HOURS,
     max_files: int = 64, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per record of the chosen hours, the running weight total of its goods
-    name; one accumulator per goods name in the state store."""
-    recs = _chosen_records(spark, archive_root, hours, ["goods_name", "calc_weight"], max_files)
-    out_df = running_in_state(recs, "goods_name", POSITION, [*POSITION, "goods_name"], "calc_weight", "running_weight")
-    return _file_sink(out_df, out, checkpoint, trigger)
+    """Per record of the chosen hours, the running weight total of its goods name."""
+    return running_stream(
+        _chosen_files(spark, archive_root, hours, max_files),
+        lambda batch, _: waybill_records(batch, ["goods_name", "calc_weight"]),
+        out, checkpoint, "goods_name", [*POSITION, "goods_name"], ARCHIVE_ORDER, "calc_weight", "running_weight", trigger,
+    )
 
 
 def signed_product_running_stream(
@@ -60,29 +60,39 @@ def signed_product_running_stream(
 ) -> StreamingQuery:
     """Per signed-for record (sign type not null, not 10) of the chosen hours, the
     running weight total of its product type."""
-    recs = _chosen_records(spark, archive_root, hours, ["product_type_name", "calc_weight", "sign_type"], max_files)
-    recs = recs.where(F.col("sign_type").isNotNull() & (F.col("sign_type") != 10))
-    out_df = running_in_state(
-        recs, "product_type_name", POSITION, [*POSITION, "product_type_name"], "calc_weight", "running_weight"
+
+    def signed(batch: DataFrame, _: int) -> DataFrame:
+        return waybill_records(batch, ["product_type_name", "calc_weight", "sign_type"]).where("sign_type <> 10")
+
+    return running_stream(
+        _chosen_files(spark, archive_root, hours, max_files), signed, out, checkpoint, "product_type_name",
+        [*POSITION, "product_type_name"], ARCHIVE_ORDER, "calc_weight", "running_weight", trigger,
     )
-    return _file_sink(out_df, out, checkpoint, trigger)
+
+
+def _new_records(seen: SeenOffsets, columns: list[str]) -> Callable[[DataFrame, int], DataFrame]:
+    """Decodes the messages of a micro-batch that no earlier one had."""
+
+    def records(batch: DataFrame, batch_id: int) -> DataFrame:
+        found = topic_records(seen.new_messages(batch, batch_id), columns)
+        seen.remember(batch, batch_id)
+        return found
+
+    return records
 
 
 def topic_product_counts_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Per topic message, the running count of its product type (one counter per
-    product type in the state store)."""
-    recs = topic_records(landed_once(messages), ["product_type_name"])
-    out_df = running_in_state(recs, "product_type_name", ARRIVAL, ["partition", "offset", "product_type_name"],
-                              None, "running_count")
-    return _file_sink(out_df, out, checkpoint, trigger)
+    """Per topic message, the running count of its product type."""
+    records = _new_records(SeenOffsets(f"{checkpoint}-seen"), ["product_type_name"])
+    return running_stream(messages, records, out, checkpoint, "product_type_name",
+                          ["partition", "offset", "product_type_name"], ARRIVAL_ORDER, None, "running_count", trigger)
 
 
 def topic_goods_weight_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per topic message, the running weight total of its goods name."""
-    recs = topic_records(landed_once(messages), ["goods_name", "calc_weight"])
-    out_df = running_in_state(recs, "goods_name", ARRIVAL, ["partition", "offset", "goods_name"], "calc_weight",
-                              "running_weight")
-    return _file_sink(out_df, out, checkpoint, trigger)
+    records = _new_records(SeenOffsets(f"{checkpoint}-seen"), ["goods_name", "calc_weight"])
+    return running_stream(messages, records, out, checkpoint, "goods_name",
+                          ["partition", "offset", "goods_name"], ARRIVAL_ORDER, "calc_weight", "running_weight", trigger)
 
 
 def totals_stream(

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import decode_record, message_reason, parse_object, utf8_text
+from parcelflow.functions.codec import decode_record, message_reason, utf8_text, with_object
 from parcelflow.schema import CORE_COLUMNS
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -68,7 +68,7 @@ def usable_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COL
 
     Messages are decoded first, so that only the chosen fields are shuffled to find
     those landed twice."""
-    parsed = messages.withColumn("__obj", parse_object(utf8_text(F.col("value"))))
+    parsed = with_object(messages, utf8_text(F.col("value")), "__obj")
     usable = F.col("__obj").isNotNull().alias("__usable")
     records = parsed.select(*MESSAGE_ID, "timestamp", usable, *decode_record("__obj", columns))
     return landed_once(records).where("__usable").drop("__usable")
@@ -78,8 +78,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
     """Decode each usable message into a waybill record (``topic``, ``partition``,
     ``offset``, ``timestamp`` and the chosen fields).  Undecodable values are skipped, or fail
     the job when ``strict``."""
-    obj = parse_object(utf8_text(F.col("value")))
-    src = messages.withColumn("__obj", obj)
+    src = with_object(messages, utf8_text(F.col("value")), "__obj")
     if strict:
         check = F.when(
             F.col("__obj").isNull(),
@@ -95,7 +94,9 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
 def topic_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be decoded, with ``reason`` (``null_value`` or
     ``not_json``)."""
-    return messages.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
+    parsed = with_object(messages, utf8_text(F.col("value")), "__obj")
+    found = parsed.withColumn("reason", message_reason(F.col("value"), F.col("__obj"))).drop("__obj")
+    return found.where(F.col("reason").isNotNull())
 
 
 def trace_id(headers: str = "headers", key: str = TRACE_HEADER):

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import data_array, decode_record, envelope_reason, parse_object, usable_elements
+from parcelflow.functions.codec import data_array, decode_record, envelope_reason, json_text, usable_elements, with_object
 from parcelflow.operators.ordered import COUNT, Running, running_aggregates
 from parcelflow.schema import ARCHIVE_CHUNK, CORE_COLUMNS
 
@@ -28,26 +28,25 @@ STRICT = "strict"
 SKIP = "skip"
 
 
-def _guard(df: DataFrame, mode: str) -> DataFrame:
+def _guard(parsed: DataFrame, mode: str) -> DataFrame:
     if mode == SKIP:
-        return df
+        return parsed
     if mode != STRICT:
         raise ValueError(f"unknown mode {mode!r}; use 'strict' or 'skip'")
-    reason = envelope_reason(F.col("message_body"))
+    reason = envelope_reason(F.col("message_body"), F.col("__env"))
     check = F.when(
         reason.isNotNull(),
         F.raise_error(F.concat(F.lit("unusable envelope ("), reason, F.lit(") at "), F.col("file_name"), F.lit(":"),
                                F.col("row_index").cast("string"))),
     )
-    return df.where(check.isNull())
+    return parsed.where(check.isNull())
 
 
-def envelope_elements(archive: DataFrame, mode: str = SKIP, keep: Sequence[str] = ()) -> DataFrame:
+def envelope_elements(archive: DataFrame, mode: str = SKIP, keep: Sequence[str] = (), marked: bool = False) -> DataFrame:
     """One row per element of each usable envelope: archive position,
-    ``element_index`` and the element as VARIANT (``element``)."""
-    # A projection of its own, so that each body is parsed once.
-    parsed = data_array(parse_object(F.col("message_body"))).alias("__data")
-    src = _guard(archive, mode).select("dt", "hour", "file_name", "row_index", *keep, parsed)
+    ``element_index`` and the element as VARIANT (``element``), its numbers as in :func:`with_object`."""
+    parsed = _guard(with_object(archive, F.col("message_body"), "__env", marked), mode)
+    src = parsed.select("dt", "hour", "file_name", "row_index", *keep, data_array(F.col("__env")).alias("__data"))
     return src.select(
         "dt", "hour", "file_name", "row_index", *keep,
         F.posexplode(usable_elements(F.col("__data"))).alias("element_index", "element"),
@@ -72,15 +71,13 @@ def with_record_ordinal(records: DataFrame, extra: Sequence[Running] = (), name:
 
 def envelope_quarantine(archive: DataFrame) -> DataFrame:
     """Archive rows whose envelope is unusable, with ``reason`` and the body."""
-    return (
-        archive.select("file_name", "row_index", "dt", "hour", "message_body",
-                       envelope_reason(F.col("message_body")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    parsed = with_object(archive, F.col("message_body"), "__env")
+    reason = envelope_reason(F.col("message_body"), F.col("__env")).alias("reason")
+    found = parsed.select("file_name", "row_index", "dt", "hour", "message_body", reason)
+    return found.where(F.col("reason").isNotNull())
 
 
 def explode_envelope(archive: DataFrame) -> DataFrame:
     """Elements of each usable envelope's ``data`` array as JSON text, in order."""
-    return envelope_elements(archive).select(
-        "file_name", "row_index", "element_index", F.to_json("element").alias("element")
-    )
+    elements = envelope_elements(archive, marked=True)
+    return elements.select("file_name", "row_index", "element_index", json_text(F.col("element")).alias("element"))

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import decode_record, encode_record, parse_object
+from parcelflow.functions.codec import decode_record, encode_record, with_object
 from parcelflow.schema import WAYBILL_SCHEMA
 
 UTC = dt.timezone.utc
@@ -33,7 +33,7 @@ def test_encode_then_decode_returns_the_record(spark, rows):
     data = [(i, *[r[c] for c in COLUMNS]) for i, r in enumerate(rows)]
     df = spark.createDataFrame(data, f"rid long, {schema}")
     text = df.select("rid", encode_record(COLUMNS).alias("value"))
-    back = text.select("rid", parse_object(F.col("value")).alias("v")).select("rid", *decode_record("v", COLUMNS))
+    back = with_object(text, F.col("value"), "v").select("rid", *decode_record("v", COLUMNS))
     got = {r["rid"]: r for r in back.collect()}
     for i, r in enumerate(rows):
         for c in COLUMNS:

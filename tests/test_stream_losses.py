@@ -8,13 +8,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import decode_record, message_reason, parse_object
+from parcelflow.functions.codec import decode_record, with_object
 from parcelflow.functions.timefmt import format_utc, format_utc_trimmed
 from parcelflow.plans.stream_jobs import event_windows_stream
 from parcelflow.schema import TOPIC_SCHEMA
 from parcelflow.sinks.tables import BatchTable
 from parcelflow.sinks.topics import LandedTopic, message_columns
-from parcelflow.sources.topic import drop_redeliveries_stream, topic_records
+from parcelflow.sources.topic import drop_redeliveries_stream, topic_quarantine, topic_records
+from parcelflow.sources.waybills import explode_envelope, waybill_records
 from parcelflow.streaming.loads import load_topic
 from parcelflow.streaming.sources import landed_topic_stream
 
@@ -78,14 +79,23 @@ def test_published_records_are_read_once(spark, tmp_path):
     ],
 )
 def test_members_by_name_and_kind(spark, text, expected):
-    row = spark.createDataFrame([(text,)], "t string").select(parse_object(F.col("t")).alias("v"))
+    row = with_object(spark.createDataFrame([(text,)], "t string"), F.col("t"), "v")
     assert row.select(*decode_record("v", ["total_piece"])).first()[0] == expected
 
 
 def test_text_after_an_object_is_not_json(spark):
-    texts = ['{"data": []} trailing {', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", '{"a": "}"}']
-    rows = spark.createDataFrame([(t.encode(),) for t in texts], "t binary").select(message_reason(F.col("t")))
-    assert [r[0] for r in rows.collect()] == ["not_json"] * 5 + [None]
+    texts = ['{"data":[]}] x }', '{"data":[]},7] x }', '{"a": 01}', '{"a": 1.}', '{"a": -}', '{"data": []} trailing {', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", '{"a": "}"}']
+    rows = topic_quarantine(spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary"))
+    assert sorted((r.i, r.reason) for r in rows.collect()) == [(i, "not_json") for i in range(len(texts) - 1)]
+
+
+def test_numbers_are_kept_as_written(spark):
+    body = '{"data": [{"goodsName": 1.50, "productTypeName": 1e3, "calcWeight": 1.5e1, "signType": 2.0, "x": [-0.10, "\\"7, 8"]}]}'
+    row = spark.createDataFrame([(body, dt.date(2023, 5, 6), 3, "f", 0)], "message_body string, dt date, hour int, file_name string, row_index long")
+    got = waybill_records(row).first()
+    assert (got.goods_name, got.product_type_name, got.calc_weight, got.sign_type) == ("1.50", "1e3", 15, 2)
+    element = explode_envelope(row).first().element
+    assert element.replace(" ", "") == '{"calcWeight":1.5e1,"goodsName":1.50,"productTypeName":1e3,"signType":2.0,"x":[-0.10,"\\"7,8"]}'
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
