@@ -9,6 +9,7 @@ subscription, or a landed topic folder).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow.functions.codec import encode_record
-from parcelflow.sinks.tables import BatchTable
+from parcelflow.operators.ordered import CHUNKS, COARSE, with_integer_chunks
+from parcelflow.sinks.tables import BatchTable, SnapshotTable
 from parcelflow.sinks.topics import message_columns
 from parcelflow.sources.archive import partition_filter, partition_glob
 from parcelflow.plans.archive_jobs import CHOSEN_HOURS
-from parcelflow.plans.replay_jobs import DISPATCH_HOUR, TRACKING_DAY
-from parcelflow.sources.topic import landed_once, topic_records
-from parcelflow.sources.waybills import POSITION, waybill_records
-from parcelflow.streaming.replay import replay
-from parcelflow.streaming.running import ARCHIVE_ORDER, ARRIVAL_ORDER, running_stream
+from parcelflow.plans.replay_jobs import DISPATCH_HOUR, PROGRESS_EVERY, TRACKING_DAY
+from parcelflow.sources.topic import landed_once, topic_records, trace_id
+from parcelflow.sources.waybills import POSITION, waybill_records, with_record_ordinal
+from parcelflow.streaming.replay import Clock, replay, wall_clock
+from parcelflow.streaming.running import ARCHIVE_ORDER, ARRIVAL_ORDER, Order, running_stream
 from parcelflow.streaming.seen import SeenOffsets
 from parcelflow.streaming.sources import archive_stream
 from parcelflow.streaming.windows import event_window_stream, live_arrival_windows
@@ -148,61 +150,69 @@ def publish_records(records: DataFrame, topic, checkpoint: str, trigger: dict |
     )
 
 
-def latest_images_stream(
-    spark: SparkSession, archive_root: str, table: BatchTable, checkpoint: str, max_files: int = 64,
-    trigger: dict | None = None,
+def replay_stream(
+    spark: SparkSession, archive_root: str, partitions: Mapping, topic, progress: BatchTable, checkpoint: str,
+    every: int = PROGRESS_EVERY, max_files: int = 64, trigger: dict | None = None, clock: Clock = wall_clock,
+    start: dt.datetime | None = None,
 ) -> StreamingQuery:
-    """Keep the current image of every waybill number as archive files arrive.
-
-    Each micro-batch writes, per waybill number, its latest image in the batch (all
-    61 fields and the archive position) and its image count, into its own batch
-    folder; :func:`current_images` merges the batches on read.  Rerunning a batch
-    after a stop rewrites the same folder, so the table does not change."""
-    recs = waybill_records(archive_stream(spark, archive_root, max_files=max_files), None)
-    recs = recs.where(F.col("waybill_no").isNotNull())
+    """Replay the chosen partitions of an archive folder to ``topic`` unchanged,
+    with every-Nth progress rows; resumable from ``checkpoint``."""
+    stream = _chosen_files(spark, archive_root, partitions, max_files)
+    return replay(stream, topic, progress, checkpoint, every, trigger, clock, start)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pos = F.struct(*POSITION)
-        rest = [c for c in batch.columns if c not in ("waybill_no", *POSITION)]
-        latest = batch.groupBy("waybill_no").agg(
-            F.max_by(F.struct(*POSITION, *rest), pos).alias("img"), F.count(F.lit(1)).alias("n_images")
-        )
-        table.write(latest.select("waybill_no", "n_images", "img.*"), batch_id)
 
-    return (
-        recs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
-    )
+def dispatch_hour_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, checkpoint: str,
+                                **options) -> StreamingQuery:
+    """One hour of the dispatch archive (2023-05-10, hour 0) to a topic; options as for ``replay_stream``."""
+    return replay_stream(spark, archive_root, DISPATCH_HOUR, topic, progress, checkpoint, **options)
 
 
-def current_images(spark: SparkSession, table: BatchTable) -> DataFrame:
-    """The current-state table: per waybill number, the image with the highest
-    archive position over all batches, and the total image count."""
-    rows = table.read(spark)
-    rest = [c for c in rows.columns if c not in ("waybill_no", "n_images", "batch")]
-    merged = rows.groupBy("waybill_no").agg(
-        F.max_by(F.struct(*rest), F.struct(*POSITION)).alias("img"), F.sum("n_images").alias("n_images")
-    )
-    return merged.select("waybill_no", "n_images", "img.*")
+def tracking_day_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, checkpoint: str,
+                               **options) -> StreamingQuery:
+    """One whole day of the tracking archive (2023-05-09), hour by hour, to a topic; options as for ``replay_stream``."""
+    return replay_stream(spark, archive_root, TRACKING_DAY, topic, progress, checkpoint, **options)
 
 
-def replay_stream(
-    spark: SparkSession, archive_root: str, partitions: Mapping, topic, progress: BatchTable, log: BatchTable,
-    checkpoint: str, every: int = 10_000, max_files: int = 64, trigger: dict | None = None,
+def publish_archive(
+    spark: SparkSession, archive_root: str, topic, checkpoint: str, hours: Mapping = CHOSEN_HOURS,
+    max_files: int = 64, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Replay the chosen partitions of an archive folder to ``topic`` unchanged,
-    with every-Nth progress rows; resumable from ``checkpoint``."""
-    s = archive_stream(spark, archive_root, glob=partition_glob(partitions), max_files=max_files)
-    return replay(s.where(partition_filter(partitions)), topic, progress, log, checkpoint, every, trigger)
+    """Publish every record of the chosen hours as a keyless flat JSON message, in archive order.
 
+    The ``trace_id`` header holds the record's ordinal, by which readers know messages that a retried batch
+    has sent again."""
+    sent = SnapshotTable(f"{checkpoint}-sent", "n_records long")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = sent.before(batch.sparkSession, batch_id).first()
+        n = earlier[0] if earlier else 0
+        records = waybill_records(batch, None).persist()
+        try:
+            ordered = with_record_ordinal(records).withColumn("ordinal", F.col("ordinal") + n)
+            topic.write(ordered.select(*message_columns(encode_record(), F.col("ordinal").cast("string")), "ordinal"), batch_id)
+            sent.write(records.agg((F.count("*") + n).alias("n_records")), batch_id)
+        finally:
+            records.unpersist()
+
+    stream = _chosen_files(spark, archive_root, hours, max_files)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-def dispatch_hour_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, log: BatchTable,
-                                checkpoint: str, every: int = 10_000) -> StreamingQuery:
-    """One hour of the dispatch archive (2023-05-10, hour 0) to a topic."""
-    return replay_stream(spark, archive_root, DISPATCH_HOUR, topic, progress, log, checkpoint, every)
 
+def published_product_counts_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per record that ``publish_archive`` has sent, its fields and the running count of its product type.
 
-def tracking_day_replay_stream(spark: SparkSession, archive_root: str, topic, progress: BatchTable, log: BatchTable,
-                               checkpoint: str, every: int = 10_000) -> StreamingQuery:
-    """One whole day of the tracking archive (2023-05-09), hour by hour, to a topic."""
-    return replay_stream(spark, archive_root, TRACKING_DAY, topic, progress, log, checkpoint, every)
+    A message delivered again counts once.  Messages must come in the order of their ordinals, or at least
+    each micro-batch after all ordinals of the one before it."""
+    seen = SeenOffsets(f"{checkpoint}-seen")
+
+    def records(batch: DataFrame, batch_id: int) -> DataFrame:
+        ordinal = trace_id().cast("string").cast("long")
+        numbered = batch.withColumn("partition", F.lit(0)).withColumn("offset", ordinal)
+        found = topic_records(seen.new_messages(numbered, batch_id))
+        seen.remember(numbered, batch_id)
+        return with_integer_chunks(found.withColumnRenamed("offset", "ordinal"), "ordinal")
+
+    columns = ["ordinal", "waybill_no", "send_time", "calc_weight", "product_type_name"]
+    order = Order(CHUNKS, ["ordinal"], COARSE)
+    return running_stream(messages, records, out, checkpoint, "product_type_name", columns, order, None, "running_count", trigger)

@@ -64,9 +64,10 @@ class LandedTopic:
         else:  # each task appends to a partition of its own; a retried batch replaces its rows
             partition = F.spark_partition_id()
             offset = F.lit(batch_id).cast("long") * (1 << 33) + F.monotonically_increasing_id() % (1 << 33)
+        sent_at = F.col("timestamp") if "timestamp" in cols else F.current_timestamp()
         rows = messages.select(
             "key", "value", F.lit(self.topic).alias("topic"), partition.alias("partition"), offset.alias("offset"),
             headers.alias("headers"),
-            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+            sent_at.alias("timestamp"), F.lit(0).alias("timestampType"),
         )
         self.table.write(rows, batch_id)
