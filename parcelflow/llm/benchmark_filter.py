@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.columns import keeps_columns
 from parcelflow.llm.words import ALNUM_FOLDED, Words, covered, filter_texts, map_texts, per_text
 from parcelflow.workspace import materialize
 
@@ -130,6 +131,7 @@ def _overlap_of(index: Broadcast, i: int) -> Callable[[list[bytes | None]], dict
     return compute
 
 
+@keeps_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Rows of ``docs`` whose text holds no benchmark window, with all their columns."""
     for index, last in _indexes(benchmark, window):

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.columns import keeps_columns
 from parcelflow.llm.cuckoo import CuckooFilter
 from parcelflow.llm.words import RAW, SPACED, Words, hash_ranges, map_texts
 from parcelflow.workspace import materialize
@@ -205,6 +206,7 @@ def _cleaned(docs: DataFrame, index: LineIndex | None, keep: list[str]) -> DataF
     return map_texts(rows, compute, "_kept string, _n_lines long, _n_dropped long", keep=keep, given=("_lines",))
 
 
+@keeps_columns
 def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
     """``docs`` without the lines that a document with a smaller doc_id holds.
 

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.columns import keeps_columns
 from parcelflow.llm.components import connected_components
 from parcelflow.llm.words import SPACED_FOLDED, Words, map_texts, mix, per_text, repeats
 from parcelflow.workspace import materialize
@@ -198,6 +199,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Rows of ``docs`` without those that have a near copy with a smaller doc_id, with all columns."""
     gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("row_key").alias("_row_key"))

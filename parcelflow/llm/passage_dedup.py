@@ -37,6 +37,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.llm.columns import keeps_columns
 from parcelflow.llm.words import BASE, INVERSE, SPACED_FOLDED, Words, covered, map_texts, mix, per_text, powers, repeats
 from parcelflow.workspace import materialize
 
@@ -229,6 +230,7 @@ def _cut(docs: DataFrame, parts: Broadcast, keep: list[str]) -> DataFrame:
     return map_texts(docs, compute, "_kept string, _n_sentences long, _n_removed long", keep=keep, given=("_runs",))
 
 
+@keeps_columns
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that stand earlier in the corpus, with all columns.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.boosting import Trees, fit
+from parcelflow.llm.columns import keeps_columns
 from parcelflow.llm.words import RAW, SPACED, Words, covered, filter_texts, hash_ranges, map_texts, per_text, repeats
 from parcelflow.workspace import materialize
 
@@ -152,6 +153,7 @@ def _series(values):
     return pd.Series(values, dtype="float64")
 
 
+@keeps_columns
 def drop_low_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
     """Rows of ``docs`` that the rules keep, with all their columns."""
     known = labelled(labels, max_labelled)
