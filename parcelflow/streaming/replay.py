@@ -66,13 +66,14 @@ def replay(
         n, started, shown = (earlier[0], _instant(earlier[1]), _instant(earlier[2])) if earlier else (0, first, first)
         batch = batch.select(*ARCHIVE_CHUNK, "row_index", "source_time", "message_body").persist()
         try:
-            rows = clock(with_row_ordinal(batch).withColumn("ordinal", F.col("ordinal") + n), shown)
+            rows = clock(with_row_ordinal(batch).withColumn("ordinal", F.col("ordinal") + n), shown).persist()
             topic.write(rows.select(*message_columns(F.col("message_body")), "ordinal", F.col("sent_at").alias("timestamp")), batch_id)
             elapsed = F.floor((F.unix_micros("sent_at") - F.unix_micros(F.lit(started))) / 1000).cast("long")
             report = rows.where(F.col("ordinal") % every == 0)
             progress.write(report.select("ordinal", elapsed.alias("elapsed_ms"), F.col("message_body").alias("content")), batch_id)
             latest = F.greatest(F.max("sent_at"), F.lit(shown)).alias("shown")
             state.write(rows.agg((F.count("*") + n).alias("n_rows"), F.lit(started).alias("started_at"), latest), batch_id)
+            rows.unpersist()
         finally:
             batch.unpersist()
 
