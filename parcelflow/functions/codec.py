@@ -55,6 +55,13 @@ def with_object(df: DataFrame, text: Column, name: str, marked: bool = False) ->
     return parsed.withColumn(name, F.when(found, F.try_variant_get("__raw", "$[0]", "variant"))).drop("__raw")
 
 
+def rows_with(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Rows of ``df`` whose ``value`` is not null, with ``name`` for it.
+
+    A filter would be moved to where ``value`` is worked out, and have that done twice."""
+    return df.select("*", F.explode(F.when(value.isNotNull(), F.array(value))).alias(name))
+
+
 def json_text(v: Column) -> Column:
     """JSON of a VARIANT whose numbers are marked, with the numbers as they were written."""
     return F.regexp_replace(F.to_json(v), f'"{_WAS_NUMBER}({_NUMBER})"', "$1")
@@ -96,8 +103,10 @@ def _text_sql(v: str, f: Field) -> str:
     wire = f"try_variant_get({v}, '$.{f.wire}', 'string')"
     if f.column == f.wire:
         return wire
+    column = f"try_variant_get({v}, '$.{f.column}', 'string')"
     absent = f"try_variant_get({v}, '$.{f.wire}', 'variant') IS NULL"
-    return f"coalesce({wire}, CASE WHEN {absent} THEN try_variant_get({v}, '$.{f.column}', 'string') END)"
+    # Most messages have neither member if the first is null, so the second is looked up before ``absent``.
+    return f"coalesce({wire}, CASE WHEN {column} IS NOT NULL AND {absent} THEN {column} END)"
 
 
 def _field_sql(v: str, f: Field) -> str:

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import decode_record, message_reason, utf8_text, with_object
+from parcelflow.functions.codec import decode_record, message_reason, rows_with, utf8_text, with_object
 from parcelflow.schema import CORE_COLUMNS
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -87,7 +87,7 @@ def topic_records(messages: DataFrame, columns: Iterable[str] | None = CORE_COLU
         )
         src = src.where(check.isNull())
     else:
-        src = src.where(F.col("__obj").isNotNull())
+        src = rows_with(src, F.col("__obj"), "__usable").drop("__obj").withColumnRenamed("__usable", "__obj")
     return src.select("topic", "partition", "offset", "timestamp", *decode_record("__obj", columns))
 
 
@@ -95,8 +95,7 @@ def topic_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be decoded, with ``reason`` (``null_value`` or
     ``not_json``)."""
     parsed = with_object(messages, utf8_text(F.col("value")), "__obj")
-    found = parsed.withColumn("reason", message_reason(F.col("value"), F.col("__obj"))).drop("__obj")
-    return found.where(F.col("reason").isNotNull())
+    return rows_with(parsed, message_reason(F.col("value"), F.col("__obj")), "reason").drop("__obj")
 
 
 def trace_id(headers: str = "headers", key: str = TRACE_HEADER):

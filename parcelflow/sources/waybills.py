@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.codec import data_array, decode_record, envelope_reason, json_text, usable_elements, with_object
+from parcelflow.functions.codec import data_array, decode_record, envelope_reason, json_text, rows_with, usable_elements, with_object
 from parcelflow.operators.ordered import COUNT, Running, running_aggregates
 from parcelflow.schema import ARCHIVE_CHUNK, CORE_COLUMNS
 
@@ -71,10 +71,10 @@ def with_record_ordinal(records: DataFrame, extra: Sequence[Running] = (), name:
 
 def envelope_quarantine(archive: DataFrame) -> DataFrame:
     """Archive rows whose envelope is unusable, with ``reason`` and the body."""
-    parsed = with_object(archive, F.col("message_body"), "__env")
-    reason = envelope_reason(F.col("message_body"), F.col("__env")).alias("reason")
-    found = parsed.select("file_name", "row_index", "dt", "hour", "message_body", reason)
-    return found.where(F.col("reason").isNotNull())
+    rows = archive.select("file_name", "row_index", "dt", "hour", "message_body")
+    parsed = with_object(rows, F.col("message_body"), "__env")
+    judged = parsed.withColumn("__reason", envelope_reason(F.col("message_body"), F.col("__env")))
+    return rows_with(judged, F.col("__reason"), "reason").drop("__env", "__reason")
 
 
 def explode_envelope(archive: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def recorded_clock(rows: DataFrame, before: dt.datetime) -> DataFrame:
 def rising_clock(rows: DataFrame, before: dt.datetime) -> DataFrame:
     """As ``recorded_clock``, but never running back."""
     spec = Running("__latest", MAX_BEFORE, "source_time")
-    rows = running_aggregates(rows, ARCHIVE_CHUNK, ARCHIVE_ROW_ORDER, [spec], ["dt", "hour"])
+    rows = running_aggregates(rows, ARCHIVE_CHUNK, ARCHIVE_ROW_ORDER, [spec])
     return rows.withColumn("sent_at", F.greatest("source_time", "__latest", F.lit(before))).drop("__latest")
 
 
