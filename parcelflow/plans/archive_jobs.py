@@ -217,6 +217,37 @@ def waybill_latest_image(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("last_ordinal", "n_images", "waybill_no", *[F.col(f"__img.{c}").alias(c) for c in rest])
 
 
+# What makes a new version of a waybill when it changes.
+VERSION_FIELDS = [c for c in CORE_COLUMNS if c != "waybill_no"]
+
+
+def waybill_change_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each waybill, with the time it was valid and its number of images.
+
+    Images are taken as they arrived (``source_time``, then ordinal).  One that equals the image before it in
+    ``VERSION_FIELDS`` belongs to the same version.  A waybill that recurs everywhere spreads over tasks, by time."""
+    recs = with_record_ordinal(decoded(waybill_archive(spark, tables), keep=["source_time"]))
+    recs = recs.where(F.col("waybill_no").isNotNull()).select("ordinal", "source_time", *CORE_COLUMNS)
+    # The largest earlier image is the last one, as images begin with their place.
+    image = F.struct("source_time", "ordinal", *VERSION_FIELDS)
+    staged = materialize(with_time_chunks(recs, "source_time").withColumn("image", image), "images")
+    order, key = ["source_time", "ordinal"], ("waybill_no",)
+    found = running_aggregates(staged, CHUNKS, order, [Running("before", MAX_BEFORE, "image", key)], coarse=COARSE)
+    same = F.lit(True)
+    for c in VERSION_FIELDS:
+        same &= F.col(c).eqNullSafe(F.col(f"before.{c}"))
+    changed = F.when(F.col("before").isNotNull() & same, 0).otherwise(1)
+    flagged = materialize(found.withColumn("changed", changed).drop("before", "image"), "changes")
+    numbered = running_aggregates(flagged, CHUNKS, order, [Running("version", SUM, "changed", key)], coarse=COARSE)
+    versions = numbered.groupBy("waybill_no", "version").agg(
+        F.min("source_time").alias("valid_from"), F.count(F.lit(1)).alias("n_images"), *[F.any_value(c).alias(c) for c in VERSION_FIELDS]
+    )
+    versions = materialize(versions, "versions")
+    following = versions.select("waybill_no", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    history = versions.join(following, ["waybill_no", "version"], "left")
+    return history.select("waybill_no", "version", "valid_from", "valid_to", "n_images", *VERSION_FIELDS)
+
+
 def site_sign_deadline_report(spark: SparkSession, tables: str) -> DataFrame:
     """Waybills per UTC day of their signing deadline and signing site, by how they
     kept it: signed ``on_time``, signed ``late``, signed without a time

@@ -61,12 +61,19 @@ def waybill_records(
     return elements.select(*POSITION, *keep, *decode_record("element", columns))
 
 
+#: Rows of an archive file that share a task when records are ranked.
+BLOCK_ROWS = 1 << 18
+
+
 def with_record_ordinal(records: DataFrame, extra: Sequence[Running] = (), name: str = "ordinal") -> DataFrame:
-    """Add ``ordinal`` (1-based rank in archive order) and any extra running
-    aggregates evaluated in the same order, in one pass over the records."""
-    return running_aggregates(
-        records, ARCHIVE_CHUNK, ELEMENT_ORDER, [Running(name, COUNT), *extra], coarse=["dt", "hour"]
-    )
+    """Add ``name`` (1-based rank in archive order) and any extra running
+    aggregates evaluated in the same order, in one pass over the records.
+
+    Large files are split into blocks of rows, so that none is a single task."""
+    blocks = records.withColumn("__block", F.floor(F.col("row_index") / BLOCK_ROWS))
+    chunk = [*ARCHIVE_CHUNK, "__block"]
+    ranked = running_aggregates(blocks, chunk, ELEMENT_ORDER, [Running(name, COUNT), *extra], coarse=["dt", "hour"])
+    return ranked.drop("__block")
 
 
 def envelope_quarantine(archive: DataFrame) -> DataFrame:
