@@ -109,15 +109,22 @@ def _text_sql(v: str, f: Field) -> str:
     return f"coalesce({wire}, CASE WHEN {column} IS NOT NULL AND {absent} THEN {column} END)"
 
 
+def _whole_sql(text: str) -> str:
+    return f"try_cast(try_cast({text} AS decimal(38,6)) AS bigint)"
+
+
+def _timestamp_sql(text: str) -> str:
+    ms = f"nullif(greatest(least({_whole_sql(text)}, {MAX_EPOCH_MS + 1}), {MIN_EPOCH_MS - 1}), {MAX_EPOCH_MS + 1})"
+    instant = f"timestamp_millis(nullif({ms}, {MIN_EPOCH_MS - 1}))"
+    return f"coalesce({instant}, try_to_timestamp(concat({text}, 'Z'), 'yyyy-MM-dd HH:mm:ssX'))"
+
+
 def _field_sql(v: str, f: Field) -> str:
     text = _text_sql(v, f)
-    whole = f"try_cast(try_cast({text} AS decimal(38,6)) AS bigint)"
     if isinstance(f.dtype, T.TimestampType):
-        ms = f"nullif(greatest(least({whole}, {MAX_EPOCH_MS + 1}), {MIN_EPOCH_MS - 1}), {MAX_EPOCH_MS + 1})"
-        instant = f"timestamp_millis(nullif({ms}, {MIN_EPOCH_MS - 1}))"
-        return f"coalesce({instant}, try_to_timestamp(concat({text}, 'Z'), 'yyyy-MM-dd HH:mm:ssX'))"
+        return _timestamp_sql(text)
     if isinstance(f.dtype, (T.LongType, T.IntegerType)):
-        return f"try_cast({whole} AS {f.dtype.simpleString()})"
+        return f"try_cast({_whole_sql(text)} AS {f.dtype.simpleString()})"
     return f"try_cast({text} AS {f.dtype.simpleString()})"
 
 
@@ -132,6 +139,16 @@ def decode_field(v: str, f: Field) -> Column:
     return _parsed(f"CAST({_field_sql(f'`{v}`', f)} AS {f.dtype.simpleString()}) AS `{f.column}`")
 
 
+def member_text(v: str, name: str) -> Column:
+    """The member ``name`` of the object in the VARIANT column ``v``, as text."""
+    return F.try_variant_get(v, f"$.{name}", "string")
+
+
+def timestamp_of(column: str) -> Column:
+    """The timestamp that the text ``column`` holds, by the rules of this module."""
+    return _parsed(_timestamp_sql(f"`{column}`"))
+
+
 def decode_record(v: str, columns: Iterable[str] | None = None) -> list[Column]:
     """Columns of a waybill decoded from the VARIANT column ``v`` (all 61 by default)."""
     fields = WAYBILL_FIELDS if columns is None else [FIELD_BY_COLUMN[c] for c in columns]
