@@ -35,7 +35,7 @@ from parcelflow.schema import FIELD_BY_COLUMN, WAYBILL_FIELDS, Field
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # What stands before a number (strings, and anything else), the number, and what must follow it.
 # A malformed number ends the search, so that it stays as it is and the parser rejects it.
-_UP_TO_NUMBER = rf"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)({_NUMBER})(?=[ \t\r\n,}}\]])"""
+_UP_TO_NUMBER = rf"""\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)({_NUMBER})(?=[ \t\r\n,}}\]])"""
 #: Marks a string that stands for a number, where numbers are written out again (escaped as in a pattern).
 _WAS_NUMBER = r"\\u0001"
 
