@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow.schema import WAYBILL_FIELDS
-from parcelflow.sinks.tables import BatchTable, SnapshotTable
-from parcelflow.sources.topic import drop_redeliveries, topic_records, trace_id
+from parcelflow.sinks.tables import SnapshotTable
+from parcelflow.sources.topic import topic_records
 from parcelflow.sources.waybills import waybill_records
-from parcelflow.streaming.seen import SeenOffsets
+from parcelflow.streaming.seen import Deliveries
 
 ARCHIVE, TOPIC = "archive", "topic"
 
@@ -38,8 +38,7 @@ class CurrentState:
     def __init__(self, path: str):
         self.loaded = SnapshotTable(f"{path}/archive", _SCHEMA)
         self.followed = SnapshotTable(f"{path}/topic", _SCHEMA)
-        self.traces = BatchTable(f"{path}/traces")
-        self.seen = SeenOffsets(f"{path}/seen")
+        self.deliveries = Deliveries(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now."""
@@ -61,17 +60,12 @@ class CurrentState:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            new = drop_redeliveries(self.seen.new_messages(batch, batch_id)).withColumn("trace", trace_id())
-            earlier = self.traces.read_if_written(spark)
-            if earlier is not None:
-                new = new.join(earlier.where(F.col("batch") < batch_id).select("trace"), "trace", "left_anti")
-            new = new.persist()
+            new = self.deliveries.first(batch, batch_id).persist()
             try:
                 images = topic_records(new, None).withColumnRenamed("timestamp", "arrived_at").drop("topic")
                 before = self.followed.before(spark, batch_id) if batch_id else self.loaded.latest(spark)
                 self.followed.write(merged(before, images.withColumn("source", F.lit(TOPIC))), batch_id)
-                self.traces.write(new.where("trace is not null").select("trace"), batch_id)
-                self.seen.remember(batch, batch_id)
+                self.deliveries.remember(batch, new, batch_id)
             finally:
                 new.unpersist()
 
