@@ -121,10 +121,9 @@ def latest_totals(spark: SparkSession, table: BatchTable, key: str) -> DataFrame
     return latest.select(key, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def event_windows_stream(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """30 s event-time windows (offset 5 s) per product type, emitted once each."""
-    recs = topic_records(messages, ["send_time", "product_type_name"])
-    return _file_sink(event_window_stream(recs), out, checkpoint, trigger)
+def event_windows_stream(messages: DataFrame, out: str, late: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """30 s event-time windows (offset 5 s) per product type, written once each to ``out``, and the late messages to ``late``."""
+    return event_window_stream(messages, BatchTable(out), BatchTable(late), checkpoint, trigger=trigger)
 
 
 def live_arrival_stream(messages: DataFrame, out: str, checkpoint: str, interval: str = "1 second"):

@@ -43,13 +43,21 @@ def test_load_keeps_lagging_partitions(spark, tmp_path):
 
 
 def test_open_windows_count_rows_out_of_order(spark, tmp_path):
-    land(spark, f"{tmp_path}/topic", [(0, 1, 30, "a")])
-    for rows in ([(0, 2, 10, "a"), (0, 3, 20, "a"), (0, 3, 20, "a")], [(1, 1, 12, "a"), (0, 4, 33, "a")], [(0, 5, 600, "a")], [(0, 6, 601, "a")]):
-        event_windows_stream(landed_topic_stream(spark, f"{tmp_path}/topic", 1), f"{tmp_path}/out", f"{tmp_path}/check").awaitTermination(120)
+    steps = [
+        [(0, 1, 30, "a")],
+        [(0, 2, 10, "a"), (0, 3, 20, "a"), (0, 3, 20, "a")],
+        [(1, 1, 12, "a"), (0, 4, 33, "a"), (1, 2, 3, "a")],
+        [(0, 5, 600, "a")],
+        [(0, 6, 601, "a"), (1, 3, 34, "a"), (0, 3, 20, "a")],
+    ]
+    for rows in steps:
         land(spark, f"{tmp_path}/topic", rows)
-    event_windows_stream(landed_topic_stream(spark, f"{tmp_path}/topic", 1), f"{tmp_path}/out", f"{tmp_path}/check").awaitTermination(120)
+        messages = landed_topic_stream(spark, f"{tmp_path}/topic", 1)
+        event_windows_stream(messages, f"{tmp_path}/out", f"{tmp_path}/late", f"{tmp_path}/check").awaitTermination(120)
     got = spark.read.parquet(f"{tmp_path}/out").collect()
     assert [(r.start_text, r.n) for r in got] == [("2023-05-06 09:00:05", 5)]
+    late = spark.read.parquet(f"{tmp_path}/late").collect()
+    assert sorted((r.partition, r.offset) for r in late) == [(1, 2), (1, 3)]
 
 
 def test_published_records_are_read_once(spark, tmp_path):
