@@ -23,7 +23,7 @@ from parcelflow.sinks.topics import message_columns
 from parcelflow.sources.archive import partition_filter, partition_glob
 from parcelflow.plans.archive_jobs import CHOSEN_HOURS
 from parcelflow.plans.replay_jobs import DISPATCH_HOUR, PROGRESS_EVERY, TRACKING_DAY
-from parcelflow.sources.topic import landed_once, topic_records, trace_id
+from parcelflow.sources.topic import topic_records, trace_id
 from parcelflow.sources.waybills import POSITION, waybill_records, with_record_ordinal
 from parcelflow.streaming.replay import Clock, replay, wall_clock
 from parcelflow.streaming.running import ARCHIVE_ORDER, ARRIVAL_ORDER, Order, running_stream
@@ -32,13 +32,6 @@ from parcelflow.streaming.sources import archive_stream
 from parcelflow.streaming.windows import event_window_stream, live_arrival_windows
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode(mode).trigger(**(trigger or {"availableNow": True})).start()
-    )
-
-
 def _chosen_files(spark: SparkSession, archive_root: str, hours: Mapping, max_files: int) -> DataFrame:
     stream = archive_stream(spark, archive_root, glob=partition_glob(hours), max_files=max_files)
     return stream.where(partition_filter(hours))
@@ -126,10 +119,9 @@ def event_windows_stream(messages: DataFrame, out: str, late: str, checkpoint: s
     return event_window_stream(messages, BatchTable(out), BatchTable(late), checkpoint, trigger=trigger)
 
 
-def live_arrival_stream(messages: DataFrame, out: str, checkpoint: str, interval: str = "1 second"):
+def live_arrival_stream(messages: DataFrame, out: str, checkpoint: str, interval: str = "1 second") -> StreamingQuery:
     """5 s wall-clock arrival windows (offset 2 s) per product type, closed on time."""
-    recs = topic_records(landed_once(messages), ["product_type_name"])
-    return _file_sink(live_arrival_windows(recs), out, checkpoint, {"processingTime": interval})
+    return live_arrival_windows(messages, BatchTable(out), checkpoint, interval=interval)
 
 
 def publish_records(records: DataFrame, topic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

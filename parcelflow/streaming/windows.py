@@ -6,20 +6,17 @@
   micro-batch is a batch job that goes on from the watermark and the open windows of
   the one before it, so where the batches are cut changes no result.
 * Arrival-time (processing-time) windows on live traffic: arrival is the wall
-  clock at ingestion, and windows are closed by processing-time timeouts, so a
-  window is emitted when its end passes even if no more input comes.
+  clock at ingestion, and a window is emitted when its end passes even if no more
+  input comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelflow.functions.timefmt import event_time, format_utc
 from parcelflow.operators.ordered import CHUNKS, COARSE, MAX_BEFORE, Running, running_aggregates, with_time_chunks
@@ -27,7 +24,6 @@ from parcelflow.operators.windows import is_late, with_window
 from parcelflow.sinks.tables import BatchTable, SnapshotTable
 from parcelflow.sources.topic import ARRIVAL, topic_records
 from parcelflow.streaming.seen import SeenOffsets
-from parcelflow.workspace import ship_package
 
 
 def event_window_stream(
@@ -74,48 +70,38 @@ def event_window_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-_LIVE_STATE = "n long"
-
-
 def live_arrival_windows(
-    records: DataFrame, size_ms: int = 5_000, offset_ms: int = 2_000, key: str = "product_type_name"
-) -> DataFrame:
-    """Counts per key in offset windows of the wall-clock arrival time, emitted
-    when the window ends -- by a processing-time timeout, so also when no more
-    input arrives.
+    messages: DataFrame, out: BatchTable, checkpoint: str, size_ms: int = 5_000, offset_ms: int = 2_000,
+    key: str = "product_type_name", interval: str = "1 second",
+) -> StreamingQuery:
+    """Count a live topic stream's messages per ``key`` in offset windows of the wall clock.
 
-    State is kept per (key, window): a running count whose timeout is the window
-    end, so each call sees at most one window of one key.  Output:
-    ``window_start_ms``, ``window_end_ms``, key, ``n``, ``fired_at``."""
-    ship_package(records.sparkSession)
-    arrival = F.unix_millis(F.current_timestamp())
-    arrived = records.select(key, (arrival - F.pmod(arrival - F.lit(offset_ms), F.lit(size_ms))).alias("window_start_ms"))
-    out_schema = T.StructType(
-        [
-            T.StructField("window_start_ms", T.LongType()),
-            T.StructField("window_end_ms", T.LongType()),
-            T.StructField(key, T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("fired_at", T.TimestampType()),
-        ]
-    )
+    A message belongs to the window in which its micro-batch is handled; one landed twice counts once.  ``out`` gets
+    each window after its end: ``window_start_ms``, ``window_end_ms``, key, ``n`` and ``fired_at``.  A source of beats
+    makes a micro-batch of every ``interval``, so windows also close when no more messages come."""
+    seen = SeenOffsets(f"{checkpoint}-seen")
+    windows = SnapshotTable(f"{checkpoint}-open", f"window_start_ms long, window_end_ms long, `{key}` string, n long")
+    beats = messages.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    def step(group, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k, start = group
-        end = int(start) + size_ms
-        if state.hasTimedOut:
-            now = state.getCurrentProcessingTimeMs()
-            n = state.get[0]
-            state.remove()
-            yield pd.DataFrame(
-                {"window_start_ms": [int(start)], "window_end_ms": [end], key: [k], "n": [int(n)],
-                 "fired_at": [pd.Timestamp(now, unit="ms")]}
-            )
-            return
-        n = (state.get[0] if state.exists else 0) + sum(len(pdf) for pdf in batches)
-        state.update((n,))
-        state.setTimeoutDuration(max(1, end - state.getCurrentProcessingTimeMs()))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        now = time.time_ns() // 1_000_000
+        start = now - (now - offset_ms) % size_ms
+        received = batch.where("beat is null").drop("beat")
+        records = topic_records(seen.new_messages(received, batch_id), [key])
+        own = records.groupBy(key).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(start).cast("long").alias("window_start_ms"), F.lit(start + size_ms).cast("long").alias("window_end_ms"), key, "n"
+        )
+        both = windows.before(batch.sparkSession, batch_id).unionByName(own)
+        found = both.groupBy("window_start_ms", "window_end_ms", key).agg(F.sum("n").alias("n")).persist()
+        try:
+            closed = found.where(F.col("window_end_ms") <= now)
+            if not closed.isEmpty():
+                out.write(closed.withColumn("fired_at", F.timestamp_millis(F.lit(now))), batch_id)
+            windows.write(found.where(F.col("window_end_ms") > now), batch_id)
+            seen.remember(received, batch_id)
+        finally:
+            found.unpersist()
 
-    return arrived.groupBy(key, "window_start_ms").applyInPandasWithState(
-        step, out_schema, _LIVE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
+    both = messages.unionByName(beats.select(F.lit(True).alias("beat")), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=interval).start()

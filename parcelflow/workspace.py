@@ -60,8 +60,8 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, which run the pandas
-    functions of the stateful streaming jobs.  The package is zipped on the driver
+    """Make this package importable by Python workers, which run its functions
+    on texts and windows.  The package is zipped on the driver
     and distributed with ``addPyFile``; a package installed on the workers needs
     no shipping, and this is a no-op after the first call per application."""
     sc = spark.sparkContext

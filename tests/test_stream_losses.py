@@ -4,13 +4,14 @@ All messages here are made up for the tests."""
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.functions.codec import decode_record, with_object
 from parcelflow.functions.timefmt import format_utc, format_utc_trimmed
-from parcelflow.plans.stream_jobs import event_windows_stream
+from parcelflow.plans.stream_jobs import event_windows_stream, live_arrival_stream
 from parcelflow.schema import TOPIC_SCHEMA
 from parcelflow.sinks.tables import BatchTable
 from parcelflow.sinks.topics import LandedTopic, message_columns
@@ -60,6 +61,24 @@ def test_open_windows_count_rows_out_of_order(spark, tmp_path):
     assert sorted((r.partition, r.offset) for r in late) == [(1, 2), (1, 3)]
 
 
+def test_live_windows_close_without_messages(spark, tmp_path):
+    rows = [(0, i, i, "a" if i % 5 else None) for i in range(50)]
+    table = BatchTable(f"{tmp_path}/out")
+    for _ in range(2):  # the second run finds the same messages landed again, and a new one
+        land(spark, f"{tmp_path}/topic", rows)
+        query = live_arrival_stream(landed_topic_stream(spark, f"{tmp_path}/topic", 1), f"{tmp_path}/out", f"{tmp_path}/check")
+        for _ in range(240):
+            found = table.read_if_written(spark)
+            if query.exception() or found is not None and found.agg(F.sum("n")).first()[0] >= len(set(rows)):
+                break
+            time.sleep(0.5)
+        query.stop()
+        rows = [*rows, (1, 0, 0, "b")]
+    found = table.read(spark)
+    assert {r.product_type_name: r.n for r in found.groupBy("product_type_name").agg(F.sum("n").alias("n")).collect()} == {None: 10, "a": 40, "b": 1}
+    assert found.where("unix_millis(fired_at) < window_end_ms or window_start_ms % 5000 != 2000").isEmpty()
+
+
 def test_published_records_are_read_once(spark, tmp_path):
     topic = LandedTopic(f"{tmp_path}/topic")
     rows = spark.range(200, numPartitions=3).select(F.concat(F.lit('{"goodsName":"g'), "id", F.lit('"}')).alias("value"), "id")
