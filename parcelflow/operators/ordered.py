Running totals: spread long chunks over tasks by key, so that fewer carries are shuffled

Symptom: events_running_weight_by_goods shuffled more than it read: besides the rows, a carry for every goods name and 16,384 positions went through up to four more shuffles.
Evidence: over 100,000 events it wrote 2.87 MB of shuffle for a 2.02 MB table, with 6 exchanges and 3 scans (300,000 rows read).
Fix: running_aggregates can deal a chunk's rows to tasks by key as well, and this query now does so with chunks of 262,144 positions and one level of carries.
Effect: at 1 GB of input CPU 298 -> 226 s, shuffle 0.69 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1262 -> 839 s, shuffle 5.35 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.82 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 333 -> 246 s, shuffle 0.54 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -115,6 +115,7 @@ def running_aggregates(
     specs: Sequence[Running],
     coarse: Sequence[str] = (),
     peers: bool = False,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per ``Running`` spec, evaluated in the global order
     ``(chunk..., order...)``.
@@ -124,6 +125,9 @@ def running_aggregates(
     one integer column).  Otherwise ``order`` must be unique inside a chunk.
     Chunk columns must not be null.
 
+    ``spread`` names columns that are in every spec's ``key``: a chunk's rows are dealt to tasks by
+    them too.  With many keys, chunks can then be long, which leaves few carries to shuffle.
+
     The carry of each ``(chunk, key)`` enters the data as one *marker row* placed
     before the chunk's rows; the windows then add it like any earlier row, so no
     join is needed and the rows are shuffled exactly once.
@@ -132,6 +136,8 @@ def running_aggregates(
     order = list(order)
     if peers and len(order) != 1:
         raise ValueError("peer ordering needs exactly one integer order column")
+    if any(c not in spec.key for spec in specs for c in spread):
+        raise ValueError("rows can only be spread by columns that are in every key")
     measured = df.withColumn("__mark", F.lit(1))
     for i, spec in enumerate(specs):
         measured = measured.withColumn(f"__m{i}", _measure(spec))
@@ -154,7 +160,7 @@ def running_aggregates(
         markers = carry.where(F.col("__carry").isNotNull()).select(*marker_cols)
         combined = combined.unionByName(markers, allowMissingColumns=True)
 
-    rows = combined.repartition(*chunk)
+    rows = combined.repartition(*chunk, *spread)
     for i, spec in enumerate(specs):
         w = Window.partitionBy(*chunk, *spec.key)
         w = w.orderBy(*order) if peers else w.orderBy("__mark", *order)

@@ -83,3 +83,19 @@ def test_peers_need_one_order_column(spark):
     df = spark.createDataFrame([(1, 2)], "a long, b long")
     with pytest.raises(ValueError):
         running_aggregates(df, ["a"], ["a", "b"], [Running("n", COUNT)], peers=True)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, width=st.sampled_from([3, 1000]), peers=st.booleans())
+def test_chunks_spread_by_key(spark, rows, width, peers):
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "rid long, pos long, key string, v decimal(28,6)")
+    specs = [Running("total", SUM, "v", ("key",)), Running("n", COUNT, key=("key",))]
+    order = ["pos"] if peers else ["pos", "rid"]
+    out = running_aggregates(with_integer_chunks(df, "pos", width), CHUNKS, order, specs, peers=peers, spread=["key"])
+    assert sorted((r["rid"], r["total"], r["n"]) for r in out.collect()) == [x[:3] for x in _brute(rows, peers)]
+
+
+def test_rows_spread_only_by_common_key_columns(spark):
+    df = spark.createDataFrame([(1, "x")], "pos long, key string")
+    with pytest.raises(ValueError):
+        running_aggregates(df, ["pos"], ["pos"], [Running("n", COUNT, key=("key",)), Running("m", COUNT)], spread=["key"])
